@@ -206,3 +206,17 @@ def request_feature_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return valid_requests(spark, tables_dir).select(
         "request_id", F.array(*[F.col(f).cast("double") for f in FEATURES]).alias("features")
     )
+
+
+# DuckDB SQL stating the same result; the test suite compares with it.
+REQUEST_FEATURE_VECTORS_SQL = """
+SELECT DISTINCT request_id,
+       [fixed_acidity, volatile_acidity, citric_acid, residual_sugar, chlorides, free_sulfur_dioxide,
+        total_sulfur_dioxide, density, ph, sulphates, alcohol]::DOUBLE[] AS features
+FROM scoring_requests
+WHERE NOT (fixed_acidity IS NULL OR isnan(fixed_acidity) OR volatile_acidity IS NULL OR isnan(volatile_acidity)
+        OR citric_acid IS NULL OR isnan(citric_acid) OR residual_sugar IS NULL OR isnan(residual_sugar)
+        OR chlorides IS NULL OR isnan(chlorides) OR free_sulfur_dioxide IS NULL OR isnan(free_sulfur_dioxide)
+        OR total_sulfur_dioxide IS NULL OR isnan(total_sulfur_dioxide) OR density IS NULL OR isnan(density)
+        OR ph IS NULL OR isnan(ph) OR sulphates IS NULL OR isnan(sulphates) OR alcohol IS NULL OR isnan(alcohol))
+"""

@@ -141,3 +141,78 @@ def unseen_label_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return encoded.where(F.col("__index").isNull()).select(
         "sample_id", "winery_id", LABEL, F.when(F.col(LABEL).isNull(), "null").otherwise("unseen").alias("reason")
     )
+
+
+# DuckDB SQL stating the same results over tables registered as views under
+# their names; the test suite compares the queries with them.
+VALID_TRAINING_ROWS_SQL = """
+SELECT * FROM lab_samples
+WHERE quality IS NOT NULL
+  AND fixed_acidity IS NOT NULL AND NOT isnan(fixed_acidity)
+  AND volatile_acidity IS NOT NULL AND NOT isnan(volatile_acidity)
+  AND citric_acid IS NOT NULL AND NOT isnan(citric_acid)
+  AND residual_sugar IS NOT NULL AND NOT isnan(residual_sugar)
+  AND chlorides IS NOT NULL AND NOT isnan(chlorides)
+  AND free_sulfur_dioxide IS NOT NULL AND NOT isnan(free_sulfur_dioxide)
+  AND total_sulfur_dioxide IS NOT NULL AND NOT isnan(total_sulfur_dioxide)
+  AND density IS NOT NULL AND NOT isnan(density)
+  AND ph IS NOT NULL AND NOT isnan(ph)
+  AND sulphates IS NOT NULL AND NOT isnan(sulphates)
+  AND alcohol IS NOT NULL AND NOT isnan(alcohol)
+"""
+
+TRAINING_LABEL_DICTIONARY_SQL = f"""
+WITH t AS ({VALID_TRAINING_ROWS_SQL})
+SELECT quality AS class_value,
+       CAST(row_number() OVER (ORDER BY count(*) DESC, CAST(quality AS VARCHAR)) - 1 AS INTEGER) AS class_index,
+       count(*) AS n_rows
+FROM t GROUP BY quality
+"""
+
+HOLDOUT_LABEL_ENCODING_SQL = f"""
+WITH d AS ({TRAINING_LABEL_DICTIONARY_SQL})
+SELECT h.sample_id, h.quality, d.class_index, d.class_index IS NOT NULL AS seen
+FROM holdout_samples h LEFT JOIN d ON h.quality = d.class_value
+"""
+
+EMBEDDING_LABEL_DICTIONARY_SQL = """
+SELECT label,
+       CAST(row_number() OVER (ORDER BY count(*) DESC, CAST(label AS VARCHAR)) - 1 AS INTEGER) AS class_index,
+       count(*) AS n_rows
+FROM embeddings WHERE label IS NOT NULL GROUP BY label
+"""
+
+FOLD_ASSIGNMENT_SQL = f"""
+WITH t AS ({VALID_TRAINING_ROWS_SQL})
+SELECT CAST(sample_id % 3 AS INTEGER) AS fold, count(*) AS n_rows, count(DISTINCT sample_id) AS n_samples,
+       CAST(count(DISTINCT quality) AS INTEGER) AS n_classes
+FROM t GROUP BY 1
+"""
+
+FOLD_CLASS_COVERAGE_SQL = f"""
+WITH t AS ({VALID_TRAINING_ROWS_SQL}),
+folds AS (SELECT * FROM (VALUES (0), (1), (2)) v(fold)),
+classes AS (SELECT DISTINCT quality FROM t),
+counts AS (SELECT CAST(sample_id % 3 AS INTEGER) AS fold, quality, count(*) AS n FROM t GROUP BY 1, 2)
+SELECT f.fold, c.quality,
+       coalesce(sum(n) FILTER (WHERE k.fold = f.fold), 0) AS n_rows,
+       coalesce(sum(n) FILTER (WHERE k.fold <> f.fold), 0) AS n_train_side,
+       coalesce(sum(n) FILTER (WHERE k.fold <> f.fold), 0) = 0 AS missing
+FROM folds f CROSS JOIN classes c LEFT JOIN counts k ON k.quality = c.quality
+GROUP BY f.fold, c.quality
+"""
+
+UNSEEN_LABEL_ROWS_SQL = f"""
+WITH d AS ({TRAINING_LABEL_DICTIONARY_SQL})
+SELECT h.sample_id, h.winery_id, h.quality, CASE WHEN h.quality IS NULL THEN 'null' ELSE 'unseen' END AS reason
+FROM holdout_samples h LEFT JOIN d ON h.quality = d.class_value
+WHERE d.class_index IS NULL
+"""
+
+TRAIN_VALIDATION_SPLIT_SQL = f"""
+WITH t AS ({VALID_TRAINING_ROWS_SQL}),
+c AS (SELECT CASE WHEN sample_id % 5 = 0 THEN 'validation' ELSE 'training' END AS side, quality,
+             count(*) AS n_rows, count(DISTINCT sample_id) AS n_samples
+      FROM t GROUP BY 1, 2)
+SELECT side, quality, n_rows, n_samples, n_rows / sum(n_rows) OVER (PARTITION BY side) AS share FROM c
+"""

@@ -117,3 +117,76 @@ def corrected_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
 def late_row_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     lab = history.distinct_deliveries(read_table(spark, tables_dir, "lab_samples"))
     return history.lateness_by_month(lab.select("sample_id", "measured_at", "loaded_at"))
+
+
+# DuckDB SQL stating the same results over tables registered as views under
+# their names; the test suite compares the queries with them.
+def _invalid_sql(table: str, label: bool) -> str:
+    cols = [*FEATURES, *([LABEL] if label else [])]
+    parts = []
+    for c in cols:
+        nan = f"count(*) FILTER (WHERE isnan({c}))" if c != LABEL and not (table == "holdout_samples" and "sulfur" in c) else "0"
+        parts.append(
+            f"SELECT '{table}' AS table_name, '{c}' AS column_name, count(*) AS n_rows, "
+            f"count(*) FILTER (WHERE {c} IS NULL) AS n_null, {nan} AS n_nan FROM {table}"
+        )
+    any_null = " OR ".join(f"{c} IS NULL" for c in cols)
+    any_nan = " OR ".join(
+        f"isnan({c})" for c in FEATURES if not (table == "holdout_samples" and "sulfur" in c)
+    )
+    parts.append(
+        f"SELECT '{table}', '*', count(*), count(*) FILTER (WHERE {any_null}), "
+        f"count(*) FILTER (WHERE coalesce({any_nan}, false)) FROM {table}"
+    )
+    return "\nUNION ALL\n".join(parts)
+
+
+INVALID_VALUE_REPORT_SQL = "\nUNION ALL\n".join(
+    [_invalid_sql("lab_samples", True), _invalid_sql("holdout_samples", True), _invalid_sql("scoring_requests", False)]
+)
+
+DUPLICATE_ROW_REPORT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, (SELECT count(*) FROM {t}) AS n_rows, "
+    f"(SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS n_distinct, "
+    f"(SELECT count(*) FROM {t}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS n_repeated, "
+    f"(SELECT count(DISTINCT {k}) FROM {t}) AS n_keys"
+    for t, k in [
+        ("lab_samples", "sample_id"),
+        ("holdout_samples", "sample_id"),
+        ("scoring_requests", "request_id"),
+        ("lab_files", "file_id"),
+    ]
+)
+
+DEDUPE_SAMPLES_SQL = "SELECT DISTINCT * FROM lab_samples"
+
+CORRECTED_SAMPLES_SQL = """
+WITH d AS (SELECT DISTINCT sample_id, loaded_at, quality FROM lab_samples),
+k AS (SELECT sample_id, count(*) AS n_loads, min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at
+      FROM d GROUP BY sample_id HAVING count(*) > 1)
+SELECT k.sample_id, k.n_loads, f.quality AS first_quality, l.quality AS last_quality,
+       f.quality IS DISTINCT FROM l.quality AS quality_changed, k.first_loaded_at, k.last_loaded_at
+FROM k
+JOIN d f ON f.sample_id = k.sample_id AND f.loaded_at = k.first_loaded_at
+JOIN d l ON l.sample_id = k.sample_id AND l.loaded_at = k.last_loaded_at
+"""
+
+LATE_ROW_REPORT_SQL = """
+WITH d AS (SELECT DISTINCT * FROM lab_samples),
+x AS (SELECT date_trunc('month', timezone('UTC', measured_at))::DATE AS month,
+             (epoch_us(loaded_at) - epoch_us(measured_at)) / 1e6 AS delay FROM d)
+SELECT month, count(*) AS n_rows, count(*) FILTER (WHERE delay > 7 * 86400) AS n_late,
+       max(delay) / 3600.0 AS max_delay_hours,
+       count(*) FILTER (WHERE delay > 7 * 86400) / count(*) AS share_late
+FROM x GROUP BY month
+"""
+
+FEATURE_TYPE_DRIFT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, "
+    f"'{'int' if t == 'holdout_samples' and 'sulfur' in c else 'double'}' AS data_type, 'double' AS training_type, "
+    f"count(*) FILTER (WHERE {c} IS NOT NULL AND NOT isnan({c}) AND {c} <> floor({c})) AS n_fractional, "
+    f"(SELECT count(*) FILTER (WHERE {c} IS NOT NULL AND NOT isnan({c}) AND {c} <> floor({c})) = 0 FROM lab_samples) "
+    f"AS integral_in_training FROM {t}"
+    for t in SCORED
+    for c in FEATURES
+)

@@ -136,3 +136,16 @@ def batch_daily_f1(spark: SparkSession, tables_dir: str, model: PipelineModel) -
     rows = rows.where(all_present(FEATURES) & F.col(LABEL).isNotNull()).dropDuplicates(["sample_id"])
     scored = models.score(model, rows, prediction="__predicted").withColumn("day", utc_date(F.col("measured_at")))
     return metrics.weighted_f1(scored, LABEL, "__predicted", by=["day"]).select("day", "n_rows", "weighted_f1")
+
+
+# DuckDB SQL stating the curated table over the whole table; the test suite
+# compares the batch and streaming upserts with it.
+MERGE_SAMPLE_CORRECTIONS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM lab_samples),
+n AS (SELECT sample_id, count(*) AS n_loads, max(loaded_at) AS last FROM d GROUP BY sample_id)
+SELECT d.*, n.n_loads FROM d JOIN n ON d.sample_id = n.sample_id AND d.loaded_at = n.last
+"""
+
+STREAM_SAMPLE_UPSERT_SQL = f"""
+SELECT sample_id, quality, loaded_at, n_loads FROM ({MERGE_SAMPLE_CORRECTIONS_SQL})
+"""
