@@ -8,8 +8,6 @@ aggregates that Spark combines on every task before shuffling.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -79,7 +77,3 @@ def lateness_by_month(
         )
         .withColumn("share_late", F.col("n_late") / F.col("n_rows"))
     )
-
-
-def all_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
-    return [c for c in df.columns if c not in exclude]

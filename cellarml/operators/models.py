@@ -148,6 +148,19 @@ def _finish_stage(label_type: str) -> SQLTransformer:
     )
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give an iterative fit at least one partition per core.
+
+    MLlib runs one task per input partition on every pass; a small table read
+    from one file is a single partition and would keep one core busy.  Inputs
+    that already have enough partitions (any large table) are left as they
+    are, so this never adds a shuffle at scale."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def train(
     df: DataFrame,
     label: str,
@@ -174,7 +187,7 @@ def train(
         inputCols=[FEATURE_PREFIX + f for f in features], outputCol=VECTOR, handleInvalid="keep"
     )
     table = assembler.transform(prepare.transform(indexer.transform(df.select(*[col_of(c) for c in {label, *features}]))))
-    classifier = make_classifier(family, params, parallelism).fit(table.select(VECTOR, LABEL_INDEX))
+    classifier = make_classifier(family, params, parallelism).fit(spread(table.select(VECTOR, LABEL_INDEX)))
     decoder = IndexToString(inputCol=PREDICTION_INDEX, outputCol=PREDICTED_TEXT, labels=labels)
     reference_indexer = label_indexer(labels, label, LABEL_INDEX, on_invalid="keep")
     return PipelineModel(

@@ -28,7 +28,6 @@ from cellarml.operators.labels import fit_labels
 
 # Parameters a search table may set, in the order candidates are numbered.
 PARAM_ORDER = ("max_depth", "max_iter", "num_trees", "step_size")
-INTEGER_PARAMS = {"max_depth", "max_iter", "num_trees"}
 # A search table is configuration; refuse one that is clearly not.
 MAX_GRID_ROWS = 10_000
 

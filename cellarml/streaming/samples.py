@@ -32,20 +32,38 @@ def _ddl(schema) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
 
-def merge_deliveries(spark: SparkSession, batch: DataFrame, table_dir: str, batch_id: int) -> None:
-    """Upsert one batch of sample loads into the delivery log."""
-    log = f"{table_dir.rstrip('/')}/deliveries"
-    earlier = sinks.read_batches(spark, log, _ddl(LAB_SAMPLES_SCHEMA)).where(F.col(sinks.BATCH) != batch_id)
-    fresh = history.distinct_deliveries(batch.select(*LAB_SAMPLES_SCHEMA.fieldNames())).join(
-        earlier.select(*KEY), KEY, "left_anti"
+LOAD_DATE = "load_date"
+
+
+def _log(spark: SparkSession, table_dir: str) -> DataFrame:
+    return sinks.read_batches(
+        spark, f"{table_dir.rstrip('/')}/deliveries", _ddl(LAB_SAMPLES_SCHEMA), f"{LOAD_DATE} date"
     )
-    sinks.write_batch(fresh, log, batch_id)
+
+
+def merge_deliveries(spark: SparkSession, batch: DataFrame, table_dir: str, batch_id: int) -> None:
+    """Upsert one batch of sample loads into the delivery log.
+
+    The log is partitioned by batch and by UTC date of loaded_at, and a
+    delivery is identified by (sample_id, loaded_at); so only log partitions
+    of the dates this batch loads can already hold one of its deliveries, and
+    the anti-join reads just those instead of the whole log."""
+    incoming = history.distinct_deliveries(batch.select(*LAB_SAMPLES_SCHEMA.fieldNames())).withColumn(
+        LOAD_DATE, utc_date(F.col("loaded_at"))
+    ).persist()
+    try:
+        # A batch spans a bounded number of calendar days.
+        dates = [r[0] for r in incoming.select(LOAD_DATE).distinct().collect()]
+        earlier = _log(spark, table_dir).where((F.col(sinks.BATCH) != batch_id) & F.col(LOAD_DATE).isin(dates))
+        fresh = incoming.join(earlier.select(*KEY, LOAD_DATE), [*KEY, LOAD_DATE], "left_anti")
+        sinks.write_batch(fresh, f"{table_dir.rstrip('/')}/deliveries", batch_id, also_by=[LOAD_DATE])
+    finally:
+        incoming.unpersist()
 
 
 def curated(spark: SparkSession, table_dir: str) -> DataFrame:
     """One row per sample: its latest delivery and the number of deliveries."""
-    log = sinks.read_batches(spark, f"{table_dir.rstrip('/')}/deliveries", _ddl(LAB_SAMPLES_SCHEMA))
-    return history.latest_per_key(log.drop(sinks.BATCH))
+    return history.latest_per_key(_log(spark, table_dir).drop(sinks.BATCH, LOAD_DATE))
 
 
 def merge_sample_corrections_job(

@@ -68,3 +68,33 @@ def test_stream_scores_equal_batch_scores(spark, small_tables, request_parts, sc
     expected = models.score(model, batch, prediction="predicted_quality", valid="valid").select(streamed.columns)
     assert streamed.count() == expected.count()
     assert streamed.exceptAll(expected).count() == 0
+
+
+def test_holdout_f1_stream_equals_batch(spark, small_tables, tmp_path, scratch):
+    from cellarml.streaming import samples
+
+    landing = tmp_path / "holdout"
+    landing.mkdir()
+    split_table(small_tables, "holdout_samples", landing, 3, "loaded_at")
+    model = fit_family(spark, small_tables, "logistic")
+    source = stream_table(spark, str(landing), "holdout_samples", max_files_per_trigger=1)
+    streamed = samples.daily_f1(spark, samples.holdout_confusion_stream(spark, source, model, scratch))
+    batch = samples.batch_daily_f1(spark, small_tables, model)
+    a = sorted((r["day"], r["n_rows"], round(r["weighted_f1"], 9)) for r in streamed.collect())
+    b = sorted((r["day"], r["n_rows"], round(r["weighted_f1"], 9)) for r in batch.collect())
+    assert a == b and len(a) > 0
+
+
+def test_prediction_counts_equal_grouped_batch_scores(spark, small_tables, request_parts, scratch):
+    model = fit_family(spark, small_tables, "logistic")
+    source = stream_table(spark, str(request_parts), "scoring_requests", max_files_per_trigger=1)
+    table = requests.daily_prediction_counts(spark, source, model, scratch)
+    streamed = sinks.latest_per_key(
+        sinks.read_batches(spark, table, requests.PREDICTION_COUNTS_SCHEMA), ["day", "predicted_quality"]
+    )
+    batch = spark.read.parquet(f"{small_tables}/scoring_requests.parquet").dropDuplicates(["request_id"])
+    scored = models.score(model, batch, prediction="predicted_quality")
+    expected = scored.groupBy(F.to_date("submitted_at").alias("day"), "predicted_quality").agg(
+        F.count("*").alias("n_requests")
+    )
+    assert streamed.exceptAll(expected).count() == 0 and expected.exceptAll(streamed).count() == 0
