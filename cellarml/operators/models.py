@@ -169,13 +169,15 @@ def train(
     params: Mapping[str, float] | None = None,
     labels: list[str] | None = None,
     parallelism: int = 4,
+    spread_input: bool = True,
 ) -> PipelineModel:
     """Fit one model on rows whose label is set and whose features are all
     present; the caller decides which rows those are (invalid rows raise in
     the indexer rather than being silently dropped).
 
     ``labels`` is the dictionary as text in index order; it is learned from
-    ``df`` when not given.
+    ``df`` when not given.  ``spread_input=False`` keeps the input's
+    partitioning, for callers that run many small fits side by side.
     """
     features = list(features)
     if labels is None:
@@ -187,7 +189,9 @@ def train(
         inputCols=[FEATURE_PREFIX + f for f in features], outputCol=VECTOR, handleInvalid="keep"
     )
     table = assembler.transform(prepare.transform(indexer.transform(df.select(*[col_of(c) for c in {label, *features}]))))
-    classifier = make_classifier(family, params, parallelism).fit(spread(table.select(VECTOR, LABEL_INDEX)))
+    classifier = make_classifier(family, params, parallelism).fit(
+        spread(table.select(VECTOR, LABEL_INDEX)) if spread_input else table.select(VECTOR, LABEL_INDEX)
+    )
     decoder = IndexToString(inputCol=PREDICTION_INDEX, outputCol=PREDICTED_TEXT, labels=labels)
     reference_indexer = label_indexer(labels, label, LABEL_INDEX, on_invalid="keep")
     return PipelineModel(

@@ -85,13 +85,19 @@ def fold_scores(
     fold_col: str,
     n_folds: int,
     parallelism: int = 4,
-    inner_parallelism: int = 4,
+    inner_parallelism: int | None = None,
 ) -> list[tuple[int, int, int, float]]:
     """(candidate_id, fold, n_rows, weighted_f1) for every candidate and fold:
-    fit on the other folds, score the fold."""
+    fit on the other folds, score the fold.
+
+    ``parallelism`` fits run side by side, each fitting up to
+    ``inner_parallelism`` one-vs-rest classes at once (default: all).  The
+    concurrency, not extra partitions, keeps the cores busy, so a small
+    training table keeps its partitioning and each fit schedules few tasks."""
     table = rows.select(label, fold_col, *features).persist()
     try:
         labels = fit_labels(table, label)
+        inner = inner_parallelism or len(labels)
         fold_sizes = {r[0]: int(r[1]) for r in table.groupBy(fold_col).count().collect()}
 
         def run(task):
@@ -99,7 +105,14 @@ def fold_scores(
             train = table.where(F.col(fold_col) != fold)
             test = table.where(F.col(fold_col) == fold)
             model = models.train(
-                train, label, features, family, candidate.params, labels=labels, parallelism=inner_parallelism
+                train,
+                label,
+                features,
+                family,
+                candidate.params,
+                labels=labels,
+                parallelism=inner,
+                spread_input=False,
             )
             scored = models.score(model, test, prediction="__cv_predicted")
             f1 = metrics.weighted_f1_value(scored, label, "__cv_predicted")

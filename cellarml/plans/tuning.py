@@ -25,7 +25,7 @@ def _candidates(spark: SparkSession, tables_dir: str, family: str = FAMILY) -> l
     return [c for c in tuning.expand_grid(read_table(spark, tables_dir, "search_grid")) if c.family == family]
 
 
-def _scores(spark: SparkSession, tables_dir: str, candidates, parallelism: int = 8) -> DataFrame:
+def _scores(spark: SparkSession, tables_dir: str, candidates, parallelism: int = 12) -> DataFrame:
     rows = training_rows(spark, tables_dir).withColumn("fold", key_fold("sample_id", FOLDS))
     scores = tuning.fold_scores(rows, LABEL, FEATURES, FAMILY, candidates, "fold", FOLDS, parallelism=parallelism)
     return spark.createDataFrame(scores, "candidate_id int, fold int, n_rows long, weighted_f1 double")
