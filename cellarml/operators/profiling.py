@@ -165,3 +165,26 @@ def heavy_hitters(df: DataFrame, column: str, min_share: float, support: float)
     total = F.sum("n").over(Window.partitionBy(F.lit(1)))
     shares = counts.select(column, (F.col("n") / total).alias("est_share"))
     return shares.where(F.col(column).isNotNull() & (F.col("est_share") >= min_share))
+
+
+def feature_moments(df: DataFrame, table_name: str, features: Sequence[str]) -> DataFrame:
+    """Count, mean and standard deviation of each feature's present (not null,
+    not NaN) values, in one scan."""
+    aggs = []
+    for c in features:
+        v = col_of(c).cast("double")
+        present = F.when(~is_missing(v), v)
+        aggs += [F.count(present).alias(f"n::{c}"), F.avg(present).alias(f"mean::{c}"), F.stddev(present).alias(f"sd::{c}")]
+    wide = df.agg(*aggs)
+    entries = [
+        F.struct(
+            F.lit(c).alias("column_name"),
+            F.col(f"`n::{c}`").alias("n_values"),
+            F.col(f"`mean::{c}`").alias("mean"),
+            F.col(f"`sd::{c}`").alias("stddev"),
+        )
+        for c in features
+    ]
+    return wide.select(F.explode(F.array(*entries)).alias("e")).select(
+        F.lit(table_name).alias("table_name"), "e.column_name", "e.n_values", "e.mean", "e.stddev"
+    )

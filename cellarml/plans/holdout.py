@@ -220,3 +220,27 @@ WHERE NOT (fixed_acidity IS NULL OR isnan(fixed_acidity) OR volatile_acidity IS
         OR total_sulfur_dioxide IS NULL OR isnan(total_sulfur_dioxide) OR density IS NULL OR isnan(density)
         OR ph IS NULL OR isnan(ph) OR sulphates IS NULL OR isnan(sulphates) OR alcohol IS NULL OR isnan(alcohol))
 """
+
+
+def forest_feature_importances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fixed-parameter forest's feature importances (summing to 1), ranked:
+    which measurements the grade depends on."""
+    model = fit_family(spark, tables_dir, "forest")
+    info = models.describe(model)
+    importances = models.classifier_stage(model).featureImportances.toArray()
+    rows = [(f, float(importances[i])) for i, f in enumerate(info.features)]
+    table = spark.createDataFrame(rows, "feature string, importance double")
+    # Eleven rows: ranking them needs no partitioning.
+    return table.withColumn("rank", F.row_number().over(Window.orderBy(F.col("importance").desc(), "feature")))
+
+
+def color_f1(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Holdout quality of the logistic model per wine colour (trimmed, lower
+    case; 'unknown' when missing), to see whether reds and whites are served
+    alike."""
+    scored = _scored_evaluation(spark, tables_dir).withColumn(
+        "color", F.coalesce(F.lower(F.trim(F.col("color"))), F.lit("unknown"))
+    )
+    return metrics.weighted_f1(scored, LABEL, PREDICTED, by=["color"]).select(
+        "color", "n_rows", "accuracy", "weighted_f1"
+    )

@@ -145,8 +145,8 @@ def unseen_label_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # DuckDB SQL stating the same results over tables registered as views under
 # their names; the test suite compares the queries with them.
-VALID_TRAINING_ROWS_SQL = """
-SELECT * FROM lab_samples
+_VALID_ROWS_SQL = """
+SELECT * FROM {table}
 WHERE quality IS NOT NULL
   AND fixed_acidity IS NOT NULL AND NOT isnan(fixed_acidity)
   AND volatile_acidity IS NOT NULL AND NOT isnan(volatile_acidity)
@@ -160,6 +160,8 @@ WHERE quality IS NOT NULL
   AND sulphates IS NOT NULL AND NOT isnan(sulphates)
   AND alcohol IS NOT NULL AND NOT isnan(alcohol)
 """
+VALID_TRAINING_ROWS_SQL = _VALID_ROWS_SQL.format(table="lab_samples")
+VALID_HOLDOUT_ROWS_SQL = _VALID_ROWS_SQL.format(table="holdout_samples")
 
 TRAINING_LABEL_DICTIONARY_SQL = f"""
 WITH t AS ({VALID_TRAINING_ROWS_SQL})
@@ -216,3 +218,20 @@ c AS (SELECT CASE WHEN sample_id % 5 = 0 THEN 'validation' ELSE 'training' END A
       FROM t GROUP BY 1, 2)
 SELECT side, quality, n_rows, n_samples, n_rows / sum(n_rows) OVER (PARTITION BY side) AS share FROM c
 """
+
+LABEL_SHIFT_REPORT_SQL = f"""
+WITH t AS ({VALID_TRAINING_ROWS_SQL}), v AS ({VALID_HOLDOUT_ROWS_SQL}),
+dt AS (SELECT quality, count(*) AS n,
+              row_number() OVER (ORDER BY count(*) DESC, CAST(quality AS VARCHAR)) - 1 AS idx
+       FROM t GROUP BY quality),
+dv AS (SELECT quality, count(*) AS n,
+              row_number() OVER (ORDER BY count(*) DESC, CAST(quality AS VARCHAR)) - 1 AS idx
+       FROM v GROUP BY quality)
+SELECT coalesce(dt.quality, dv.quality) AS quality,
+       coalesce(dt.n, 0) AS n_train, coalesce(dv.n, 0) AS n_valid,
+       CAST(dt.idx AS INTEGER) AS index_train, CAST(dv.idx AS INTEGER) AS index_valid,
+       coalesce(dt.n, 0) / (SELECT count(*) FROM t) AS share_train,
+       coalesce(dv.n, 0) / (SELECT count(*) FROM v) AS share_valid,
+       coalesce(dt.idx <> dv.idx, false) AS mismatched
+FROM dt FULL OUTER JOIN dv ON dt.quality = dv.quality
+"""

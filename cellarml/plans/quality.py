@@ -190,3 +190,16 @@ FEATURE_TYPE_DRIFT_SQL = "\nUNION ALL\n".join(
     for t in SCORED
     for c in FEATURES
 )
+
+
+def feature_shift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per table and feature, the mean and standard deviation of present
+    values and the shift of the mean from training in training standard
+    deviations: a drift signal for scoring inputs that needs no labels."""
+    stats = _union([profiling.feature_moments(read_table(spark, tables_dir, t), t, FEATURES) for t in SCORED])
+    # Three tables x eleven features reach this window.
+    per_feature = Window.partitionBy("column_name")
+    training = F.col("table_name") == "lab_samples"
+    train_mean = F.max(F.when(training, F.col("mean"))).over(per_feature)
+    train_std = F.max(F.when(training, F.col("stddev"))).over(per_feature)
+    return stats.withColumn("mean_shift", F.try_divide(F.col("mean") - train_mean, train_std))

@@ -84,3 +84,24 @@ def tune_boosted_job(spark: SparkSession, tables_dir: str, model_dir: str | None
         F.when(is_best, F.lit(best["n_valid"])).cast("long").alias("n_valid"),
         F.when(is_best, F.lit(best["weighted_f1"])).alias("holdout_f1"),
     )
+
+
+# DuckDB SQL stating the same candidate list; the test suite compares with it.
+PARAMETER_GRID_SQL = """
+WITH g AS (SELECT DISTINCT family, param, value FROM search_grid),
+f AS (SELECT DISTINCT family FROM g),
+c AS (
+  SELECT f.family, md.value AS max_depth, mi.value AS max_iter, nt.value AS num_trees, ss.value AS step_size
+  FROM f
+  LEFT JOIN (SELECT family, value FROM g WHERE param = 'max_depth') md ON md.family = f.family
+  LEFT JOIN (SELECT family, value FROM g WHERE param = 'max_iter') mi ON mi.family = f.family
+  LEFT JOIN (SELECT family, value FROM g WHERE param = 'num_trees') nt ON nt.family = f.family
+  LEFT JOIN (SELECT family, value FROM g WHERE param = 'step_size') ss ON ss.family = f.family
+)
+SELECT family,
+       CAST(row_number() OVER (PARTITION BY family ORDER BY max_depth, max_iter, num_trees, step_size) AS INTEGER)
+         AS candidate_id,
+       CAST(max_depth AS INTEGER) AS max_depth, CAST(max_iter AS INTEGER) AS max_iter,
+       CAST(num_trees AS INTEGER) AS num_trees, step_size
+FROM c
+"""

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellarml.functions.columns import all_present
-from cellarml.functions.time import utc_date
+from cellarml.functions.time import utc_date, utc_month
 from cellarml.operators import history, metrics, models
 from cellarml.plans.jobs import saved_model_path
 from cellarml.sources.storage import new_work_dir
@@ -32,53 +32,57 @@ def _ddl(schema) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
 
-LOAD_DATE = "load_date"
+LOAD_MONTH = "load_month"
 
 
 def _log(spark: SparkSession, table_dir: str) -> DataFrame:
     return sinks.read_batches(
-        spark, f"{table_dir.rstrip('/')}/deliveries", _ddl(LAB_SAMPLES_SCHEMA), f"{LOAD_DATE} date"
+        spark, f"{table_dir.rstrip('/')}/deliveries", _ddl(LAB_SAMPLES_SCHEMA), f"{LOAD_MONTH} date"
     )
 
 
 def merge_deliveries(spark: SparkSession, batch: DataFrame, table_dir: str, batch_id: int) -> None:
     """Upsert one batch of sample loads into the delivery log.
 
-    The log is partitioned by batch and by UTC date of loaded_at, and a
+    The log is partitioned by batch and by UTC month of loaded_at, and a
     delivery is identified by (sample_id, loaded_at); so only log partitions
-    of the dates this batch loads can already hold one of its deliveries, and
-    the anti-join reads just those instead of the whole log."""
+    of the months this batch loads can already hold one of its deliveries,
+    and the anti-join reads just those instead of the whole log."""
     incoming = history.distinct_deliveries(batch.select(*LAB_SAMPLES_SCHEMA.fieldNames())).withColumn(
-        LOAD_DATE, utc_date(F.col("loaded_at"))
+        LOAD_MONTH, utc_month(F.col("loaded_at"))
     ).persist()
     try:
-        # A batch spans a bounded number of calendar days.
-        dates = [r[0] for r in incoming.select(LOAD_DATE).distinct().collect()]
-        earlier = _log(spark, table_dir).where((F.col(sinks.BATCH) != batch_id) & F.col(LOAD_DATE).isin(dates))
-        fresh = incoming.join(earlier.select(*KEY, LOAD_DATE), [*KEY, LOAD_DATE], "left_anti")
-        sinks.write_batch(fresh, f"{table_dir.rstrip('/')}/deliveries", batch_id, also_by=[LOAD_DATE])
+        # A batch spans a bounded number of calendar months.
+        months = [r[0] for r in incoming.select(LOAD_MONTH).distinct().collect()]
+        earlier = _log(spark, table_dir).where((F.col(sinks.BATCH) != batch_id) & F.col(LOAD_MONTH).isin(months))
+        fresh = incoming.join(earlier.select(*KEY, LOAD_MONTH), [*KEY, LOAD_MONTH], "left_anti")
+        sinks.write_batch(fresh, f"{table_dir.rstrip('/')}/deliveries", batch_id, also_by=[LOAD_MONTH])
     finally:
         incoming.unpersist()
 
 
 def curated(spark: SparkSession, table_dir: str) -> DataFrame:
     """One row per sample: its latest delivery and the number of deliveries."""
-    return history.latest_per_key(_log(spark, table_dir).drop(sinks.BATCH, LOAD_DATE))
+    return history.latest_per_key(_log(spark, table_dir).drop(sinks.BATCH, LOAD_MONTH))
 
 
 def merge_sample_corrections_job(
-    spark: SparkSession, tables_dir: str, table_dir: str | None = None, batch_by: str = "quarter"
+    spark: SparkSession, tables_dir: str, table_dir: str | None = None, batch_by: str | None = None
 ) -> DataFrame:
-    """Apply lab_samples to the curated table in batches of increasing
-    loaded_at (one per calendar ``batch_by`` period), then write and return
-    the curated snapshot."""
+    """Apply lab_samples to the curated table, then write and return the
+    curated snapshot.  By default the table is one batch; ``batch_by`` (a
+    ``date_trunc`` unit such as 'quarter') applies it in batches of
+    increasing loaded_at instead, with the same result."""
     table_dir = table_dir or new_work_dir(spark, "curated_samples")
     lab = read_table(spark, tables_dir, "lab_samples")
-    period = F.date_trunc(batch_by, F.col("loaded_at"))
-    # The batch boundaries are a handful of calendar periods.
-    starts = [r[0] for r in lab.select(period.alias("p")).distinct().orderBy("p").collect()]
-    for i, start in enumerate(starts):
-        merge_deliveries(spark, lab.where(period == F.lit(start)), table_dir, i)
+    if batch_by is None:
+        merge_deliveries(spark, lab, table_dir, 0)
+    else:
+        period = F.date_trunc(batch_by, F.col("loaded_at"))
+        # The batch boundaries are a handful of calendar periods.
+        starts = [r[0] for r in lab.select(period.alias("p")).distinct().orderBy("p").collect()]
+        for i, start in enumerate(starts):
+            merge_deliveries(spark, lab.where(period == F.lit(start)), table_dir, i)
     snapshot = f"{table_dir.rstrip('/')}/snapshot"
     curated(spark, table_dir).write.mode("overwrite").parquet(snapshot)
     return spark.read.parquet(snapshot)

@@ -65,3 +65,12 @@ def test_merge_is_idempotent_and_order_independent(spark, scratch, tmp_path):
     expected = history.latest_per_key(df)
     assert result.count() == 3
     assert result.exceptAll(expected).count() == 0 and expected.exceptAll(result).count() == 0
+
+
+def test_batched_and_single_merge_agree(spark, small_tables, tmp_path):
+    from cellarml.streaming.samples import merge_sample_corrections_job
+
+    one = merge_sample_corrections_job(spark, small_tables, str(tmp_path / "one"))
+    many = merge_sample_corrections_job(spark, small_tables, str(tmp_path / "many"), batch_by="quarter")
+    assert one.count() == many.count() > 0
+    assert one.exceptAll(many).count() == 0

@@ -61,3 +61,22 @@ def test_every_table_yields_the_same_eleven_features(spark, small_tables):
     for table_rows in by_table.values():
         assert sorted(r["column_name"] for r in table_rows) == sorted(FEATURES)
         assert sorted(r["training_position"] for r in table_rows) == list(range(1, 12))
+
+
+def test_importances_sum_to_one(spark, small_tables):
+    rows = holdout.forest_feature_importances(spark, small_tables).collect()
+    assert sorted(r["feature"] for r in rows) == sorted(FEATURES)
+    assert sum(r["importance"] for r in rows) == pytest.approx(1.0)
+    assert [r["rank"] for r in sorted(rows, key=lambda r: -r["importance"])] == list(range(1, 12))
+
+
+def test_color_f1_covers_every_evaluation_row(spark, small_tables):
+    rows = holdout.color_f1(spark, small_tables).collect()
+    assert sum(r["n_rows"] for r in rows) == evaluation_rows(spark, small_tables).count()
+    assert {r["color"] for r in rows} <= {"red", "white", "unknown"}
+
+
+def test_feature_shift_is_zero_for_training(spark, small_tables):
+    rows = quality.feature_shift_report(spark, small_tables).collect()
+    assert len(rows) == 33
+    assert all(abs(r["mean_shift"]) < 1e-12 for r in rows if r["table_name"] == "lab_samples")
