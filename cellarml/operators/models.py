@@ -168,7 +168,7 @@ def train(
     family: str,
     params: Mapping[str, float] | None = None,
     labels: list[str] | None = None,
-    parallelism: int = 4,
+    parallelism: int | None = None,
     spread_input: bool = True,
 ) -> PipelineModel:
     """Fit one model on rows whose label is set and whose features are all
@@ -176,12 +176,16 @@ def train(
     the indexer rather than being silently dropped).
 
     ``labels`` is the dictionary as text in index order; it is learned from
-    ``df`` when not given.  ``spread_input=False`` keeps the input's
-    partitioning, for callers that run many small fits side by side.
+    ``df`` when not given.  ``parallelism`` is how many one-vs-rest classes
+    are fitted at once (default: all of them, up to 16).  ``spread_input=False``
+    keeps the input's partitioning, for callers that run many small fits side
+    by side.
     """
     features = list(features)
     if labels is None:
         labels = fit_labels(df, label)
+    if parallelism is None:
+        parallelism = min(len(labels), 16)
     label_type = df.schema[label].dataType.simpleString()
     indexer = label_indexer(labels, label, LABEL_INDEX, on_invalid="error")
     prepare = _prepare_stage(features)
