@@ -1,0 +1,27 @@
+"""cellarml: multiclass classification of tabular data on Spark.
+
+The most used entry points are re-exported here; see the sub-packages for
+the jobs and reports built on them.
+"""
+
+from cellarml.operators.labels import encode_labels, fit_labels, label_dictionary
+from cellarml.operators.metrics import confusion_counts, per_class_metrics, weighted_f1
+from cellarml.operators.models import describe, load_model, save_model, score, train
+from cellarml.sources.delimited import clean_columns, read_delimited, write_delimited
+
+__all__ = [
+    "clean_columns",
+    "confusion_counts",
+    "describe",
+    "encode_labels",
+    "fit_labels",
+    "label_dictionary",
+    "load_model",
+    "per_class_metrics",
+    "read_delimited",
+    "save_model",
+    "score",
+    "train",
+    "weighted_f1",
+    "write_delimited",
+]
