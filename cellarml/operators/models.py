@@ -2,8 +2,9 @@
 
 A trained model is a ``PipelineModel`` whose stages are, in order:
 
-1. ``StringIndexerModel`` -- the label dictionary and the label column name
-   (kept for reference; unseen or missing labels never fail scoring);
+1. ``StringIndexerModel`` -- the label dictionary and the label column name,
+   carried so a loaded model knows both (unseen or missing labels never fail
+   scoring);
 2. ``SQLTransformer`` -- binds the features by name, reads them as double and
    flags rows with a null or NaN feature;
 3. ``VectorAssembler`` -- packs the features in training order;
@@ -197,9 +198,9 @@ def train(
         spread(table.select(VECTOR, LABEL_INDEX)) if spread_input else table.select(VECTOR, LABEL_INDEX)
     )
     decoder = IndexToString(inputCol=PREDICTION_INDEX, outputCol=PREDICTED_TEXT, labels=labels)
-    reference_indexer = label_indexer(labels, label, LABEL_INDEX, on_invalid="keep")
+    label_stage = label_indexer(labels, label, LABEL_INDEX, on_invalid="keep")
     return PipelineModel(
-        stages=[reference_indexer, prepare, assembler, classifier, decoder, _finish_stage(label_type)]
+        stages=[label_stage, prepare, assembler, classifier, decoder, _finish_stage(label_type)]
     )
 
 
