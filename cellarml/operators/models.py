@@ -155,7 +155,9 @@ def spread(df: DataFrame) -> DataFrame:
     MLlib runs one task per input partition on every pass; a small table read
     from one file is a single partition and would keep one core busy.  Inputs
     that already have enough partitions (any large table) are left as they
-    are, so this never adds a shuffle at scale."""
+    are, so this never adds a shuffle at scale.  Counting partitions plans the
+    input; when the input itself ends in a shuffle, adaptive execution runs
+    that stage once to size it, a single pass next to the fit's many."""
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
