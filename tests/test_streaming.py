@@ -98,3 +98,29 @@ def test_prediction_counts_equal_grouped_batch_scores(spark, small_tables, reque
         F.count("*").alias("n_requests")
     )
     assert streamed.exceptAll(expected).count() == 0 and expected.exceptAll(streamed).count() == 0
+
+
+def test_upload_stream_with_restart_equals_batch_ingest(spark, small_tables, tmp_path, scratch):
+    from cellarml.plans import uploads as upload_jobs
+    from cellarml.streaming import uploads as upload_stream
+
+    landing = tmp_path / "uploads"
+    landing.mkdir()
+    split_table(small_tables, "lab_files", landing, 4, "received_at")
+    files = sorted(landing.iterdir())
+    held = [(f, f.read_bytes()) for f in files[2:]]
+    for f, _ in held:
+        f.unlink()
+    source = stream_table(spark, str(landing), "lab_files", max_files_per_trigger=1)
+    upload_stream.ingest_stream(spark, source, scratch)
+    for f, data in held:
+        f.write_bytes(data)
+    source = stream_table(spark, str(landing), "lab_files", max_files_per_trigger=1)
+    upload_stream.ingest_stream(spark, source, scratch)
+    rows = spark.read.parquet(f"{scratch}/rows").drop("batch_id")
+    bad = spark.read.parquet(f"{scratch}/quarantine").drop("batch_id")
+    expected_rows = upload_jobs.ingest_lab_files_job(spark, small_tables, str(tmp_path / "batch"))
+    expected_bad = upload_jobs.lab_line_quarantine(spark, small_tables)
+    assert rows.count() == expected_rows.count()
+    assert rows.exceptAll(expected_rows).count() == 0
+    assert bad.exceptAll(expected_bad).count() == 0 and expected_bad.exceptAll(bad).count() == 0
