@@ -73,6 +73,17 @@ def _sql_name(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def _feature_col(name: str) -> str:
+    """Internal vector-input name of a feature.  The name is hex-encoded so
+    that dots, spaces or quotes in it can never be read as nested fields;
+    the saved assembler's inputs therefore record the features in order."""
+    return FEATURE_PREFIX + name.encode("utf-8").hex()
+
+
+def _feature_name(col: str) -> str:
+    return bytes.fromhex(col[len(FEATURE_PREFIX):]).decode("utf-8")
+
+
 def make_classifier(family: str, params: Mapping[str, float] | None = None, parallelism: int = 4):
     """An unfitted MLlib estimator for a family, reading internal columns."""
     p = {**DEFAULT_PARAMS[family], **(params or {})}
@@ -133,7 +144,7 @@ def _prepare_stage(features: Sequence[str]) -> SQLTransformer:
         f"NOT ({_sql_name(f)} IS NULL OR isnan(CAST({_sql_name(f)} AS DOUBLE)))" for f in features
     )
     cols = ", ".join(
-        f"CASE WHEN {VALID} THEN CAST({_sql_name(f)} AS DOUBLE) ELSE 0.0 END AS {_sql_name(FEATURE_PREFIX + f)}"
+        f"CASE WHEN {VALID} THEN CAST({_sql_name(f)} AS DOUBLE) ELSE 0.0 END AS {_feature_col(f)}"
         for f in features
     )
     # The validity flag is computed first so the feature casts can refer to it.
@@ -173,10 +184,14 @@ def train(
     labels: list[str] | None = None,
     parallelism: int | None = None,
     spread_input: bool = True,
+    on_invalid: str = "error",
 ) -> PipelineModel:
-    """Fit one model on rows whose label is set and whose features are all
-    present; the caller decides which rows those are (invalid rows raise in
-    the indexer rather than being silently dropped).
+    """Fit one model.
+
+    A training row is invalid when its label is null (or outside a given
+    dictionary) or a feature is null or NaN.  ``on_invalid='error'`` (the
+    default) fails the fit on such a row; ``'skip'`` leaves it out.  Both
+    checks happen inside the fit's own first pass, at no extra cost.
 
     ``labels`` is the dictionary as text in index order; it is learned from
     ``df`` when not given.  ``parallelism`` is how many one-vs-rest classes
@@ -189,16 +204,21 @@ def train(
         labels = fit_labels(df, label)
     if parallelism is None:
         parallelism = min(len(labels), 16)
+    if on_invalid not in ("error", "skip"):
+        raise ValueError("on_invalid must be 'error' or 'skip'")
     label_type = df.schema[label].dataType.simpleString()
-    indexer = label_indexer(labels, label, LABEL_INDEX, on_invalid="error")
-    prepare = _prepare_stage(features)
-    assembler = VectorAssembler(
-        inputCols=[FEATURE_PREFIX + f for f in features], outputCol=VECTOR, handleInvalid="keep"
-    )
-    table = assembler.transform(prepare.transform(indexer.transform(df.select(*[col_of(c) for c in {label, *features}]))))
+    indexer = label_indexer(labels, label, LABEL_INDEX, on_invalid=on_invalid)
+    feature_cols = [_feature_col(f) for f in features]
+    rows = df.select(col_of(label), *[col_of(f).cast("double").alias(c) for f, c in zip(features, feature_cols)])
+    fit_assembler = VectorAssembler(inputCols=feature_cols, outputCol=VECTOR, handleInvalid=on_invalid)
+    table = fit_assembler.transform(indexer.transform(rows))
     classifier = make_classifier(family, params, parallelism).fit(
         spread(table.select(VECTOR, LABEL_INDEX)) if spread_input else table.select(VECTOR, LABEL_INDEX)
     )
+    # Scoring keeps every row: invalid features become zeros in the vector
+    # and the prediction is nulled afterwards.
+    prepare = _prepare_stage(features)
+    assembler = VectorAssembler(inputCols=feature_cols, outputCol=VECTOR, handleInvalid="keep")
     decoder = IndexToString(inputCol=PREDICTION_INDEX, outputCol=PREDICTED_TEXT, labels=labels)
     label_stage = label_indexer(labels, label, LABEL_INDEX, on_invalid="keep")
     return PipelineModel(
@@ -248,7 +268,7 @@ def describe(model: PipelineModel) -> ModelInfo:
     else:
         raise ValueError(f"unsupported classifier stage {type(classifier).__name__}")
     assert isinstance(indexer, StringIndexerModel)
-    features = [c[len(FEATURE_PREFIX):] for c in assembler.getInputCols()]
+    features = [_feature_name(c) for c in assembler.getInputCols()]
     return ModelInfo(family, indexer.getInputCol(), list(indexer.labels), features)
 
 

@@ -103,3 +103,28 @@ def test_invalid_training_labels_raise(spark):
     df = spark.createDataFrame([(1.0, 1.0, 1), (2.0, 2.0, None)], "`col a` double, `col b` double, target int")
     with pytest.raises(Exception):
         models.train(df, "target", FEATURES, "logistic", labels=["1"])
+
+
+def test_invalid_training_rows_fail_by_default_and_can_be_skipped(spark, train_df, score_df):
+    # Made-up invalid rows: a NaN feature, a null feature and a null label.
+    bad = spark.createDataFrame(
+        [(9001, math.nan, 40, 4), (9002, None, 40, 4), (9003, 8.0, 40, None)],
+        "id long, `col a` double, `col b` int, target int",
+    )
+    dirty = train_df.unionByName(bad)
+    with pytest.raises(Exception):
+        models.train(dirty, "target", FEATURES, "logistic")
+    skipped = models.train(dirty, "target", FEATURES, "logistic", on_invalid="skip")
+    clean = models.train(train_df, "target", FEATURES, "logistic")
+    a = models.score(skipped, score_df, prediction="a")
+    b = models.score(clean, a, prediction="b")
+    assert b.where(~F.col("a").eqNullSafe(F.col("b"))).count() == 0
+
+
+def test_names_with_dots_and_spaces(spark):
+    rows = [(float(i % 3), float(i % 3) * 2 + 0.1 * (i % 5), i % 3) for i in range(90)]
+    df = spark.createDataFrame(rows, "`x.1` double, `y z` double, `the label` int")
+    model = models.train(df, "the label", ["x.1", "y z"], "forest")
+    scored = models.score(model, df)
+    assert "predicted_the label" in scored.columns
+    assert scored.where(F.col("`predicted_the label`") == F.col("`the label`")).count() >= 80
