@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from cellarml.functions.time import utc_month
 from cellarml.operators import metrics, models
 from cellarml.operators.labels import fit_labels, label_dictionary
+from cellarml.plans.labels import TRAINING_LABEL_DICTIONARY_SQL, VALID_HOLDOUT_ROWS_SQL
 from cellarml.plans.samples import (
     evaluation_rows,
     fit_family,
@@ -244,3 +245,18 @@ def color_f1(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.weighted_f1(scored, LABEL, PREDICTED, by=["color"]).select(
         "color", "n_rows", "accuracy", "weighted_f1"
     )
+
+
+def _majority_baseline_sql() -> str:
+    return f"""
+WITH d AS ({TRAINING_LABEL_DICTIONARY_SQL}),
+b AS (SELECT class_value FROM d WHERE class_index = 0),
+v AS ({VALID_HOLDOUT_ROWS_SQL}),
+s AS (SELECT count(*) AS n, count(*) FILTER (WHERE quality = (SELECT class_value FROM b)) AS hits FROM v)
+SELECT (SELECT class_value FROM b) AS class_value, n AS n_valid, hits / n AS accuracy,
+       (hits / n) * 2 * (hits / n) / ((hits / n) + 1) AS weighted_f1
+FROM s
+"""
+
+
+MAJORITY_CLASS_BASELINE_SQL = _majority_baseline_sql()

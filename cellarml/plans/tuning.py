@@ -53,7 +53,10 @@ def tune(
     """Cross-validate every candidate, refit the best on all training rows,
     save it, and score the holdout rows with the saved model."""
     candidates = candidates if candidates is not None else _candidates(spark, tables_dir)
-    results = _results(spark, tables_dir, candidates).persist()
+    computed = _results(spark, tables_dir, candidates)
+    # One row per candidate: keep the summary as a small local table so the
+    # fits behind it never run twice.
+    results = spark.createDataFrame(computed.collect(), computed.schema)
     best = results.where(F.col("rank") == 1).first()
     chosen = next(c for c in candidates if c.candidate_id == best["candidate_id"])
     model_dir = model_dir or new_work_dir(spark, "tuned_model")
