@@ -1,0 +1 @@
+"""Column expressions: validity, name cleaning, text features, folds, UTC dates."""

@@ -1,0 +1,2 @@
+"""DataFrame operators: label dictionary, metrics, model pipelines, tuning,
+profiling and delivery history."""

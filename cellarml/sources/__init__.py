@@ -1,0 +1 @@
+"""Reading and writing: typed tables, delimited text, raw uploads, output folders."""

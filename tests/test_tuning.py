@@ -48,3 +48,27 @@ def test_cross_validation_with_a_singleton_class(spark):
         tuning.grid_table(spark, cands),
     ).first()
     assert summary["rank"] == 1 and summary["mean_f1"] == pytest.approx(sum(s[3] for s in scores) / 3)
+
+
+def test_tune_refits_and_saves_the_best_candidate(spark, small_tables, scratch):
+    from pyspark.sql import functions as F
+
+    from cellarml.operators import models
+    from cellarml.plans import tuning as tuning_plans
+    from cellarml.plans.jobs import evaluate_model
+    from cellarml.plans.samples import evaluation_rows
+
+    cands = [
+        tuning.Candidate("boosted", 1, {"max_depth": 2, "max_iter": 2, "step_size": 0.1}),
+        tuning.Candidate("boosted", 2, {"max_depth": 3, "max_iter": 3, "step_size": 0.2}),
+    ]
+    results, model_dir, best = tuning_plans.tune(spark, small_tables, cands, f"{scratch}/tuned")
+    rows = {r["candidate_id"]: r for r in results.collect()}
+    assert sorted(r["rank"] for r in rows.values()) == [1, 2]
+    winner = max(rows.values(), key=lambda r: (r["mean_f1"], -r["candidate_id"]))
+    assert winner["rank"] == 1 and best["candidate_id"] == winner["candidate_id"]
+    saved = models.load_model(model_dir)
+    assert models.describe(saved).family == "boosted"
+    again = evaluate_model(saved, evaluation_rows(spark, small_tables)).first()
+    assert again["weighted_f1"] == pytest.approx(best["weighted_f1"], abs=1e-12)
+    assert results.where(F.col("n_folds") != 3).count() == 0
