@@ -126,18 +126,16 @@ def fold_scores(
 
 
 def summarise(spark: SparkSession, scores: DataFrame, grid: DataFrame) -> DataFrame:
-    """Per candidate: mean and spread of fold scores, and a rank (1 = best
-    mean; ties go to the lower candidate_id, as the first maximum wins)."""
+    """Per candidate: plain mean and population standard deviation of its
+    fold scores, and a rank (1 = best mean; ties go to the lower
+    candidate_id, as the first maximum wins)."""
     summary = scores.groupBy("candidate_id").agg(
         F.avg("weighted_f1").alias("mean_f1"),
         F.coalesce(F.stddev_pop("weighted_f1"), F.lit(0.0)).alias("std_f1"),
-        F.min("weighted_f1").alias("min_f1"),
-        F.max("weighted_f1").alias("max_f1"),
-        F.count(F.lit(1)).cast("int").alias("n_folds"),
     )
     # One row per candidate: the ranking window sees the grid size only.
     order = Window.orderBy(F.col("mean_f1").desc(), F.col("candidate_id"))
     ranked = summary.withColumn("rank", F.row_number().over(order).cast("int"))
     return grid.join(ranked, "candidate_id").select(
-        "candidate_id", "max_depth", "max_iter", "step_size", "mean_f1", "std_f1", "min_f1", "max_f1", "n_folds", "rank"
+        "candidate_id", "max_depth", "max_iter", "step_size", "mean_f1", "std_f1", "rank"
     )

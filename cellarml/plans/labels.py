@@ -120,27 +120,24 @@ def hashed_fold_assignment(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def train_validation_split(spark: SparkSession, tables_dir: str, modulus: int = 5) -> DataFrame:
     """Split the labelled pool by a stable key rule (sample_id mod ``modulus``
-    = 0 is validation), so all loads of a sample land on one side, and report
-    class counts and shares per side."""
-    rows = training_rows(spark, tables_dir)
-    side = F.when(F.pmod(F.col("sample_id"), F.lit(modulus)) == 0, "validation").otherwise("training")
-    counts = rows.groupBy(side.alias("side"), LABEL).agg(
+    = 0 is 'valid', the rest 'train'), so every load and repeat of a sample
+    lands on one side whatever the partitioning, and report rows and
+    distinct samples per side and grade (a null grade is its own group)."""
+    rows = read_table(spark, tables_dir, "lab_samples")
+    split = F.when(F.pmod(F.col("sample_id"), F.lit(modulus)) == 0, "valid").otherwise("train")
+    return rows.groupBy(split.alias("split"), LABEL).agg(
         F.count(F.lit(1)).alias("n_rows"), F.count_distinct("sample_id").alias("n_samples")
     )
-    # Two sides x a few classes reach this window.
-    per_side = Window.partitionBy("side")
-    return counts.withColumn("share", F.col("n_rows") / F.sum("n_rows").over(per_side))
 
 
 def unseen_label_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Holdout rows (repeats kept) whose grade a model trained on the pool
     cannot encode: the grade is null, or never occurs in training rows."""
     labels = fit_labels(training_rows(spark, tables_dir), LABEL)
-    holdout = read_table(spark, tables_dir, "holdout_samples").select("sample_id", "winery_id", LABEL)
+    holdout = read_table(spark, tables_dir, "holdout_samples").select("sample_id", LABEL)
     encoded = encode_labels(holdout, labels, LABEL, "__index")
-    return encoded.where(F.col("__index").isNull()).select(
-        "sample_id", "winery_id", LABEL, F.when(F.col(LABEL).isNull(), "null").otherwise("unseen").alias("reason")
-    )
+    reason = F.when(F.col(LABEL).isNull(), "null_label").otherwise("unseen_label")
+    return encoded.where(F.col("__index").isNull()).select("sample_id", LABEL, reason.alias("reason"))
 
 
 # DuckDB SQL stating the same results over tables registered as views under
@@ -206,17 +203,15 @@ GROUP BY f.fold, c.quality
 
 UNSEEN_LABEL_ROWS_SQL = f"""
 WITH d AS ({TRAINING_LABEL_DICTIONARY_SQL})
-SELECT h.sample_id, h.winery_id, h.quality, CASE WHEN h.quality IS NULL THEN 'null' ELSE 'unseen' END AS reason
+SELECT h.sample_id, h.quality, CASE WHEN h.quality IS NULL THEN 'null_label' ELSE 'unseen_label' END AS reason
 FROM holdout_samples h LEFT JOIN d ON h.quality = d.class_value
 WHERE d.class_index IS NULL
 """
 
-TRAIN_VALIDATION_SPLIT_SQL = f"""
-WITH t AS ({VALID_TRAINING_ROWS_SQL}),
-c AS (SELECT CASE WHEN sample_id % 5 = 0 THEN 'validation' ELSE 'training' END AS side, quality,
-             count(*) AS n_rows, count(DISTINCT sample_id) AS n_samples
-      FROM t GROUP BY 1, 2)
-SELECT side, quality, n_rows, n_samples, n_rows / sum(n_rows) OVER (PARTITION BY side) AS share FROM c
+TRAIN_VALIDATION_SPLIT_SQL = """
+SELECT CASE WHEN sample_id % 5 = 0 THEN 'valid' ELSE 'train' END AS split, quality,
+       count(*) AS n_rows, count(DISTINCT sample_id) AS n_samples
+FROM lab_samples GROUP BY 1, 2
 """
 
 LABEL_SHIFT_REPORT_SQL = f"""

@@ -76,17 +76,25 @@ def best_candidate_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
     return row
 
 
-def tune_boosted_job(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Every candidate's cross-validation summary; the winner (is_best) also
-    carries the holdout weighted F1 of the refitted, saved model."""
+def tune_boosted_job(
+    spark: SparkSession, tables_dir: str, model_dir: str | None = None, output_dir: str | None = None
+) -> DataFrame:
+    """Grid-search, refit and save the winner, and write one row per
+    candidate: its parameters, cv_f1 (mean fold score), is_best, and for the
+    winner only, valid_f1 -- the saved model's weighted F1 on holdout rows."""
     results, model_dir, best = tune(spark, tables_dir, model_dir=model_dir)
     is_best = F.col("rank") == 1
-    return results.select(
-        "*",
+    table = results.select(
+        "max_depth",
+        "max_iter",
+        "step_size",
+        F.col("mean_f1").alias("cv_f1"),
         is_best.alias("is_best"),
-        F.when(is_best, F.lit(best["n_valid"])).cast("long").alias("n_valid"),
-        F.when(is_best, F.lit(best["weighted_f1"])).alias("holdout_f1"),
+        F.when(is_best, F.lit(best["weighted_f1"])).alias("valid_f1"),
     )
+    output_dir = output_dir or new_work_dir(spark, "tuning_candidates")
+    table.coalesce(1).write.mode("overwrite").parquet(output_dir)
+    return spark.read.parquet(output_dir)
 
 
 # DuckDB SQL stating the same candidate list; the test suite compares with it.

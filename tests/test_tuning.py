@@ -71,4 +71,4 @@ def test_tune_refits_and_saves_the_best_candidate(spark, small_tables, scratch):
     assert models.describe(saved).family == "boosted"
     again = evaluate_model(saved, evaluation_rows(spark, small_tables)).first()
     assert again["weighted_f1"] == pytest.approx(best["weighted_f1"], abs=1e-12)
-    assert results.where(F.col("n_folds") != 3).count() == 0
+    assert results.columns == ["candidate_id", "max_depth", "max_iter", "step_size", "mean_f1", "std_f1", "rank"]
