@@ -86,6 +86,8 @@ def _feature_name(col: str) -> str:
 
 def make_classifier(family: str, params: Mapping[str, float] | None = None, parallelism: int = 4):
     """An unfitted MLlib estimator for a family, reading internal columns."""
+    if family not in DEFAULT_PARAMS:
+        raise ValueError(f"unknown model family {family!r}; expected one of {FAMILIES}")
     p = {**DEFAULT_PARAMS[family], **(params or {})}
     common = dict(featuresCol=VECTOR, labelCol=LABEL_INDEX, predictionCol=PREDICTION_INDEX, rawPredictionCol=RAW)
     if family == "logistic":
@@ -121,22 +123,21 @@ def make_classifier(family: str, params: Mapping[str, float] | None = None, para
             labelCol=LABEL_INDEX,
             predictionCol=PREDICTION_INDEX,
         ).setRawPredictionCol(RAW).setProbabilityCol(PROBABILITY)
-    if family == "boosted":
-        gbt = GBTClassifier(
-            maxDepth=int(p["max_depth"]),
-            maxIter=int(p["max_iter"]),
-            stepSize=float(p["step_size"]),
-            lossType="logistic",
-            seed=SEED,
-            featuresCol=VECTOR,
-            labelCol=LABEL_INDEX,
-            predictionCol="__binary_prediction",
-        )
-        # The binary models must write their raw scores where one-vs-rest
-        # reads them, and keep their other outputs off the caller's names.
-        gbt.setRawPredictionCol(RAW).setProbabilityCol("__binary_probability")
-        return OneVsRest(classifier=gbt, parallelism=parallelism, **common)
-    raise ValueError(f"unknown model family {family!r}; expected one of {FAMILIES}")
+    # Otherwise "boosted": one binary model per class versus the rest.
+    gbt = GBTClassifier(
+        maxDepth=int(p["max_depth"]),
+        maxIter=int(p["max_iter"]),
+        stepSize=float(p["step_size"]),
+        lossType="logistic",
+        seed=SEED,
+        featuresCol=VECTOR,
+        labelCol=LABEL_INDEX,
+        predictionCol="__binary_prediction",
+    )
+    # The binary models must write their raw scores where one-vs-rest
+    # reads them, and keep their other outputs off the caller's names.
+    gbt.setRawPredictionCol(RAW).setProbabilityCol("__binary_probability")
+    return OneVsRest(classifier=gbt, parallelism=parallelism, **common)
 
 
 def _prepare_stage(features: Sequence[str]) -> SQLTransformer:
