@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 NEVER = 1 << 60
 LONG_WORD = 64
-CACHED_WORDS = 400_000
+CACHED_WORDS = 150_000
 SEPARATORS = re.compile("[\x1c-\x1f]")
 
 
@@ -249,7 +249,7 @@ def worker_encoder(shared: Broadcast) -> WordEncoder:
 
 
 def encoded_batches(
-    batches: Iterator[pa.RecordBatch], encoder: WordEncoder, special: bool, most: int = 8_000_000
+    batches: Iterator[pa.RecordBatch], encoder: WordEncoder, special: bool, most: int = 4_000_000
 ) -> Iterator[tuple[pa.Array, list[bytes]]]:
     """Keys and ids for slices of the batches with up to `most` characters, or one text."""
     for batch in batches:
