@@ -240,7 +240,7 @@ _ENCODERS: dict[int, WordEncoder] = {}
 
 
 def worker_encoder(shared: Broadcast) -> WordEncoder:
-    """This Python worker's encoder, which keeps its known words between tasks."""
+    """This Python worker's encoder, built once for all its tasks."""
     text = shared.value
     if (mark := hash(text)) not in _ENCODERS:
         _ENCODERS.clear()
@@ -260,3 +260,6 @@ def encoded_batches(
                 yield batch.column(0).slice(start, i - start), encoder.encode(texts[start:i], special)
                 start, size = i, 0
             size += len(text or "")
+    # The worker may serve other jobs next: keep the vocabulary, not the words.
+    encoder.known.clear()
+    encoder.chunks.clear()

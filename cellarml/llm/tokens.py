@@ -58,7 +58,7 @@ class Runs:
         return mix((self._sums[end] - self._sums[self.start]) * _POWERS[1][self.start])
 
 
-def text_runs(texts: pa.Array, most: int = 1 << 21) -> Iterator[Runs]:
+def text_runs(texts: pa.Array, most: int = 1 << 19) -> Iterator[Runs]:
     """Runs of a string column in slices of up to `most` bytes, or of one text.
     Null texts have none."""
     texts = texts.cast(pa.large_string())
