@@ -19,6 +19,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
@@ -251,15 +252,17 @@ def worker_encoder(shared: Broadcast) -> WordEncoder:
 def encoded_batches(
     batches: Iterator[pa.RecordBatch], encoder: WordEncoder, special: bool, most: int = 4_000_000
 ) -> Iterator[tuple[pa.Array, list[bytes]]]:
-    """Keys and ids for slices of the batches with up to `most` characters, or one text."""
+    """Keys and ids for slices of the batches with up to `most` bytes, or one text."""
     for batch in batches:
-        texts = [t or "" for t in batch.column(1).to_pylist()]
-        start, size = 0, 0
-        for i, text in enumerate([*texts, None]):
-            if i > start and (text is None or size + len(text) > most):
-                yield batch.column(0).slice(start, i - start), encoder.encode(texts[start:i], special)
-                start, size = i, 0
-            size += len(text or "")
+        sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False))
+        start = 0
+        while start < len(sizes):
+            done = sizes[start - 1] if start else 0
+            end = max(start + 1, int(np.searchsorted(sizes, done + most, "right")))
+            few = batch.slice(start, end - start)
+            yield few.column(0), encoder.encode([t or "" for t in few.column(1).to_pylist()], special)
+            start = end
     # The worker may serve other jobs next: keep the vocabulary, not the words.
     encoder.known.clear()
     encoder.chunks.clear()
+    pa.default_memory_pool().release_unused()

@@ -12,12 +12,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellarml.llm.samples import labelled_sample, map_documents
+from cellarml.llm.samples import labelled_sample
 from cellarml.llm.tokens import WORD, text_runs
 
 UNDETERMINED = "und"
@@ -207,10 +206,10 @@ def identify_languages(documents: DataFrame, model: Broadcast) -> DataFrame:
 def label_languages(documents: DataFrame, model: Broadcast) -> DataFrame:
     """The documents that have a language, with it in their column `lang`."""
 
-    def change(rows: pa.RecordBatch, texts: pa.Array) -> pa.RecordBatch:
-        best = pa.array(model.value.predict(texts)[0], pa.string())
-        at = rows.schema.get_field_index("lang")
-        rows = pa.RecordBatch.from_arrays([*rows.columns[:at], best, *rows.columns[at + 1 :]], names=rows.schema.names)
-        return rows.filter(pc.not_equal(best, UNDETERMINED))
+    @F.arrow_udf("string")
+    def language(texts: pa.Array) -> pa.Array:
+        return pa.array(model.value.predict(texts)[0], pa.string())
 
-    return map_documents(documents, change)
+    # Not deterministic by name only, so that the filter does not predict a second time.
+    found = language.asNondeterministic()(F.lower("text"))
+    return documents.withColumn("lang", found).where(F.col("lang") != UNDETERMINED)

@@ -17,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellarml.llm.samples import labelled_sample, map_documents
+from cellarml.llm.samples import labelled_sample
 from cellarml.llm.tokens import WORD, Runs, text_runs
 
 REPEATED = np.uint64(1)
@@ -156,4 +156,9 @@ def score_quality(documents: DataFrame, votes: Broadcast, threshold: float = 0.3
 
 def keep_good(documents: DataFrame, votes: Broadcast, threshold: float = 0.3) -> DataFrame:
     """The documents whose quality scores `threshold` or more, with all columns."""
-    return map_documents(documents, lambda rows, texts: rows.filter(pa.array(votes.value.score(texts) >= threshold)))
+
+    @F.arrow_udf("boolean")
+    def good(texts: pa.Array) -> pa.Array:
+        return pa.array(votes.value.score(texts) >= threshold)
+
+    return documents.where(good(F.lower("text")))

@@ -1,9 +1,7 @@
-"""Bounded samples of labelled documents for fitting, and whole rows passed through a classifier."""
+"""Bounded samples of labelled documents for fitting."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,18 +30,3 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, per_label: int, max
     # The sample's size is bounded by its parameters, so every task can hold its ids.
     return texts.join(F.broadcast(chosen), "doc_id").orderBy("doc_id", "text", "label").toArrow()
 
-
-def map_documents(documents: DataFrame, change: Callable[[pa.RecordBatch, pa.Array], pa.RecordBatch]) -> DataFrame:
-    """`documents` with `change` applied to batches of its rows and their
-    lower-case texts; it may drop rows and alter values but no column."""
-    columns = documents.columns
-    rows = documents.select(*[F.col(f"`{c}`") for c in columns], F.lower("text")).toDF(
-        *[f"_{i}" for i in range(len(columns) + 1)]
-    )
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            own = pa.RecordBatch.from_arrays(batch.columns[:-1], names=columns)
-            yield change(own, batch.columns[-1])
-
-    return rows.mapInArrow(run, documents.schema)
