@@ -171,7 +171,7 @@ def test_graph_search_recall(vectors):
 def test_classifiers_on_held_out_documents(spark, words, odd_documents, no_documents):
     draw = random.Random(6)
     text = lambda pool, extra="": " ".join([*[draw.choice(pool) for _ in range(50)], extra])
-    rows = [(i, text(words, "wicked " * 6 if i % 4 == 0 else ""), "a" if i % 2 else "b", None, None, 0.0, 0) for i in range(400)]
+    rows = [(i, text(words, "wicked " * 25 if i % 4 == 0 else ""), "a" if i % 2 else "b", None, None, 0.0, 0) for i in range(400)]
     rows = [(i, t if lang == "a" else t.translate(str.maketrans("abcde", "vwxyz")), lang, *rest) for i, t, lang, *rest in rows]
     documents = spark.createDataFrame(rows, DOCUMENTS)
     labels = documents.where("doc_id < 300").select("doc_id", (F.col("doc_id") % 4 == 0).cast("int").alias("label"))
