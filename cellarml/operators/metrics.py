@@ -35,17 +35,19 @@ def confusion_counts(
     )
 
 
-def _class_table(cc: DataFrame, by: Sequence[str], how: str) -> DataFrame:
-    support = cc.groupBy(*by, F.col("y").alias("c")).agg(
-        F.sum("n").alias("support"),
-        F.sum(F.when(F.col("y") == F.col("p"), F.col("n")).otherwise(0)).alias("tp"),
-    )
-    predicted = (
-        cc.where(F.col("p").isNotNull())
-        .groupBy(*by, F.col("p").alias("c"))
-        .agg(F.sum("n").alias("predicted"))
+def _class_table(cc: DataFrame, by: Sequence[str]) -> DataFrame:
+    """support, tp and predicted per (by..., class).  Each confusion count enters
+    once for its true and once for its predicted class, so one pass suffices."""
+    n, none = F.col("n"), F.lit(0).cast("long")
+    hit = F.when(F.col("y") == F.col("p"), n).otherwise(none)
+    true = F.struct(F.col("y").alias("c"), n.alias("support"), hit.alias("tp"), none.alias("predicted"))
+    guess = F.struct(F.col("p").alias("c"), none.alias("support"), none.alias("tp"), n.alias("predicted"))
+    return (
+        cc.select(*by, F.inline(F.array(true, guess)))
+        .where(F.col("c").isNotNull())
+        .groupBy(*by, "c")
+        .agg(*[F.sum(k).alias(k) for k in ("support", "tp", "predicted")])
     )
-    return support.join(predicted, [*by, "c"], how)
 
 
 def weighted_f1(
@@ -55,8 +57,8 @@ def weighted_f1(
     n_rows, n_correct, accuracy, weighted_f1 over rows whose true value is set."""
     by = list(by)
     cc = confusion_counts(df, y, p, by, weight)
-    per_class = _class_table(cc, by, "left").withColumn(
-        "f1", F.col("tp") * 2.0 / (F.col("support") + F.coalesce(F.col("predicted"), F.lit(0)))
+    per_class = _class_table(cc, by).withColumn(
+        "f1", F.col("tp") * 2.0 / (F.col("support") + F.col("predicted"))
     )
     return per_class.groupBy(*by).agg(
         F.sum("support").cast("long").alias("n_rows"),
@@ -75,10 +77,8 @@ def per_class_metrics(df: DataFrame, y: str, p: str) -> DataFrame:
     """One row per class occurring as true or predicted value: support,
     predicted, tp, precision, recall and F1 (null where a divisor is 0)."""
     cc = confusion_counts(df, y, p)
-    t = _class_table(cc, [], "full_outer")
-    support = F.coalesce(F.col("support"), F.lit(0)).cast("long")
-    predicted = F.coalesce(F.col("predicted"), F.lit(0)).cast("long")
-    tp = F.coalesce(F.col("tp"), F.lit(0)).cast("long")
+    t = _class_table(cc, [])
+    support, predicted, tp = (F.col(k) for k in ("support", "predicted", "tp"))
     return t.select(
         F.col("c").alias("class_value"),
         support.alias("support"),

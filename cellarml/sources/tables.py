@@ -113,13 +113,14 @@ def stream_table(
 ) -> DataFrame:
     """Open a named table as a file stream.
 
-    The folder is watched for files named like the table, so new deliveries
-    dropped beside it are picked up by later micro-batches.
+    The table may be one file or a folder of part files; parts added to the
+    folder are picked up by later micro-batches.
     """
     schema = SCHEMAS.get(name)
     if schema is None:
         schema = spark.read.parquet(table_path(tables_dir, name)).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(tables_dir)
+    # As a pattern, the path may name a file; a plain path would have to be a folder.
+    return reader.parquet(f"{tables_dir.rstrip('/')}/{{{name}.parquet}}")

@@ -109,18 +109,14 @@ def stream_sample_upsert(spark: SparkSession, tables_dir: str, table_dir: str |
 
 
 CONFUSION_SCHEMA = "day date, y int, p int, n long"
-# Results may load up to 120 days after measurement; one more day of slack.
-HOLDOUT_LATENESS = "121 days"
-
-
 def holdout_confusion_stream(spark: SparkSession, source: DataFrame, model: PipelineModel, out_dir: str) -> str:
     """Confusion counts per UTC day of measurement, kept current in the
     stream: valid labelled loads are scored in the streaming plan, each sample
-    counts once, and day windows stay open for the lateness allowance."""
+    counts once however late it loads, and day windows stay open."""
     table = f"{out_dir.rstrip('/')}/confusion"
     checkpoint = f"{out_dir.rstrip('/')}/checkpoint"
     rows = source.where(all_present(FEATURES) & F.col(LABEL).isNotNull())
-    rows = rows.withWatermark("measured_at", HOLDOUT_LATENESS).dropDuplicates(["sample_id", "measured_at"])
+    rows = rows.dropDuplicates(["sample_id"])
     scored = models.score(model, rows, prediction="__predicted")
     counts = scored.groupBy(
         F.window("measured_at", "1 day").alias("w"), F.col(LABEL).alias("y"), F.col("__predicted").alias("p")

@@ -1,3 +1,5 @@
+import os
+
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
@@ -14,8 +16,10 @@ def split_table(source_dir, name, target_dir, parts, order):
     table = pq.read_table(f"{source_dir}/{name}.parquet")
     table = table.take(pc.sort_indices(table, sort_keys=[(order, "ascending")]))
     size = -(-table.num_rows // parts)
+    folder = target_dir / f"{name}.parquet"
+    folder.mkdir()
     for i in range(parts):
-        pq.write_table(table.slice(i * size, size), f"{target_dir}/{name}-{i:03d}.parquet")
+        pq.write_table(table.slice(i * size, size), folder / f"part-{i:05d}.parquet")
 
 
 @pytest.fixture
@@ -124,3 +128,12 @@ def test_upload_stream_with_restart_equals_batch_ingest(spark, small_tables, tmp
     assert rows.count() == expected_rows.count()
     assert rows.exceptAll(expected_rows).count() == 0
     assert bad.exceptAll(expected_bad).count() == 0 and expected_bad.exceptAll(bad).count() == 0
+
+
+def test_no_request_is_lost_when_files_arrive_newest_first(spark, small_tables, tmp_path, scratch):
+    split_table(small_tables, "scoring_requests", tmp_path, 4, "received_at")
+    for age, part in enumerate(sorted((tmp_path / "scoring_requests.parquet").iterdir())):
+        os.utime(part, (1_700_000_000 - 60 * age,) * 2)
+    found = spark.read.parquet(requests.dedupe_requests(spark, requests.request_stream(spark, str(tmp_path)), scratch))
+    wanted = spark.read.parquet(f"{small_tables}/scoring_requests.parquet").select("request_id").distinct()
+    assert found.count() == wanted.count() == found.select("request_id").distinct().count()

@@ -11,7 +11,8 @@ FEATURE_HEADER = (
     "fixed acidity;volatile acidity;citric acid;residual sugar;chlorides;free sulfur dioxide;"
     "total sulfur dioxide;density;pH;sulphates;alcohol"
 )
-GOOD = "7.4;0.7;0;1.9;0.076;11;34;0.9978;3.51;0.56;9.4"
+# An invented measurement.
+GOOD = "6.2;0.31;0.4;2.6;0.052;17;63;0.9941;3.27;0.48;10.9"
 T0 = dt.datetime(2025, 1, 1)
 
 
@@ -21,13 +22,13 @@ def upload(file_id, lines, name="uploads/x.txt"):
 
 # Made-up uploads covering header styles, line endings and bad tokens.
 FILES = [
-    upload(1, [FEATURE_HEADER + ";quality", GOOD + ";5", GOOD + ";5", "", "7,4;0,7;0;1,9;0,076;11;34;0,9978;3,51;0,56;9,4;5"]),
+    upload(1, [FEATURE_HEADER + ";quality", GOOD + ";5", GOOD + ";5", "", "6,2;0,31;0,4;2,6;0,052;17;63;0,9941;3,27;0,48;10,9;5"]),
     upload(
         2,
         [
             '"""""color"""";""""' + '"""";""""'.join(FEATURE_HEADER.split(";")) + '"""";""""quality"""""\r',
             " White ;" + GOOD + ";6\r",
-            "red;" + GOOD.replace("0.076", "NA") + ";6\r",
+            "red;" + GOOD.replace("0.052", "NA") + ";6\r",
             "red;" + GOOD + ";6.0\r",
             "red;" + GOOD + ";6.5\r",
             "red;" + GOOD + "\r",
@@ -81,7 +82,7 @@ def test_good_rows_and_quarantine_partition_the_data_lines(spark, raw):
         (4, 5): "field_count",  # spaces only: not blank
     }
     assert good[(2, 2)]["color"] == "white" and good[(2, 4)]["quality"] == 6
-    assert good[(3, 2)]["quality"] is None and good[(1, 2)]["density"] == 0.9978
+    assert good[(3, 2)]["quality"] is None and good[(1, 2)]["density"] == 0.9941
 
 
 def test_inferred_types(spark, raw):
