@@ -92,28 +92,29 @@ def _prefix_links(members: DataFrame, least: float) -> DataFrame:
     """Edges (a, b) that connect the texts under each prefix whose share of equal
     minima is `least` or more.  `members` is dealt and sorted by `key`."""
 
-    def linked(key: np.ndarray, text: np.ndarray, minima: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def linked(key: np.ndarray, text: np.ndarray, minima: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ties every connected text to the smallest one under its prefix."""
         group, label = np.arange(len(key)), np.arange(len(key))
         for back in range(1, len(key)):
             here = group[back:][key[back:] == key[:-back]]
             if not len(here):
-                return
+                break
             here = here[label[here] != label[here - back]]
             here = here[(minima[here] == minima[here - back]).mean(1) >= least]
-            if len(here):
-                yield text[here], text[here - back]
-                while (label[here] != label[here - back]).any():
-                    low, high = (f(label[here], label[here - back]) for f in (np.minimum, np.maximum))
-                    joined = np.arange(len(key))
-                    np.minimum.at(joined, high, low)
-                    label = joined[label]
+            while (label[here] != label[here - back]).any():
+                low, high = (f(label[here], label[here - back]) for f in (np.minimum, np.maximum))
+                joined = np.arange(len(key))
+                np.minimum.at(joined, high, low)
+                label = joined[label]
+        tied = label != group
+        return text[tied], text[label[tied]]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: tuple | None = None
         crowd = None  # the (key, first text) of a prefix with too many texts to compare
 
         def out(edges: list) -> pa.RecordBatch:
-            a, b = (np.concatenate(x) for x in zip(*edges, strict=True)) if edges else (np.zeros(0, np.int64),) * 2
+            a, b = (np.concatenate(x) for x in zip(*edges, strict=True))
             return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
 
         for batch in batches:
@@ -134,12 +135,12 @@ def _prefix_links(members: DataFrame, least: float) -> DataFrame:
                 edges.append((text[group], np.full(sizes[at], crowd[1])))
                 rest[group] = False
             rest[starts[-1] :] &= False
-            edges += linked(key[rest], text[rest], minima[rest])
+            edges.append(linked(key[rest], text[rest], minima[rest]))
             last = slice(starts[-1], None)
             held = tuple(x[last] for x in now) if crowd is None or crowd[0] != key[-1] else None
             yield out(edges)
         if held is not None:
-            yield out(list(linked(*held)))
+            yield out([linked(*held)])
 
     return members.select("key", "text", "signature").mapInArrow(run, "a long, b long")
 
@@ -264,7 +265,7 @@ def join_similar(documents: DataFrame, threshold: float = 0.8, recall: float = 0
 def keep_one_of_each(documents: DataFrame, **options) -> DataFrame:
     """`documents` with one document of each class of similar texts: the one with
     the smallest id.  A repeated id stays once."""
-    classes = join_similar(documents, **options)
+    classes = join_similar(documents, **options).select("doc_id", "class_id").checkpoint()
     dropped = classes.where("doc_id <> class_id").select("doc_id").distinct()
     kept = documents.join(dropped, "doc_id", "left_anti").select(documents.columns)
     repeated = classes.groupBy("doc_id").count().where("count > 1").select("doc_id").checkpoint()
