@@ -69,6 +69,17 @@ class LanguageModel:
     codes: np.ndarray
     tables: list[np.ndarray]
 
+    def __getstate__(self) -> tuple:
+        """Few transitions exist, so only those are sent to the tasks."""
+        steps = [(t.shape, np.flatnonzero(t >= 0), t[t >= 0]) for t in self.tables]
+        return self.languages, self.codes, steps
+
+    def __setstate__(self, state: tuple) -> None:
+        self.languages, self.codes, steps = state
+        self.tables = [np.full(shape, -1, np.int32) for shape, _, _ in steps]
+        for table, (_, at, to) in zip(self.tables, steps, strict=True):
+            table.ravel()[at] = to
+
     def phrases(self, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         """Pieces that each word needs in each language, (words, languages).
 

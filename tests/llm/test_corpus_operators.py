@@ -2,10 +2,12 @@
 All texts and vectors here are made up for the tests."""
 
 import os
+import pickle
 import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -189,3 +191,11 @@ def test_classifiers_on_held_out_documents(spark, words, odd_documents, no_docum
     votes = quality.learn_quality(documents, labels)
     assert quality.score_quality(odd_documents, votes).count() == odd_documents.count()
     assert quality.keep_good(no_documents, votes).count() == 0
+
+
+def test_language_model_survives_sending():
+    sample = pa.table({"text": ["the cat sat", "le chat noir", "x"], "label": ["en", "fr", "en"]})
+    model = language.fit_languages(sample)
+    sent = pickle.loads(pickle.dumps(model))
+    assert sent.languages == model.languages and (sent.codes == model.codes).all()
+    assert all((a == b).all() for a, b in zip(sent.tables, model.tables, strict=True))
