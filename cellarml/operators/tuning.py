@@ -16,7 +16,7 @@ persisted once for the whole search and released at the end.
 from __future__ import annotations
 
 import itertools
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -32,6 +32,10 @@ PARAM_ORDER = ("max_depth", "max_iter", "num_trees", "step_size")
 MAX_GRID_ROWS = 10_000
 
 
+# Columns of the rows that fold_scores returns.
+SCORES = "candidate_id int, fold int, n_rows long, weighted_f1 double"
+
+
 @dataclass(frozen=True)
 class Candidate:
     family: str
@@ -49,14 +53,15 @@ def expand_grid(search_grid: DataFrame) -> list[Candidate]:
     by_family: dict[str, dict[str, set[float]]] = {}
     for r in rows:
         by_family.setdefault(r["family"], {}).setdefault(r["param"], set()).add(float(r["value"]))
-    out: list[Candidate] = []
-    for family in sorted(by_family):
-        params = by_family[family]
-        names = sorted(params, key=lambda p: (PARAM_ORDER.index(p) if p in PARAM_ORDER else len(PARAM_ORDER), p))
-        combos = sorted(itertools.product(*[sorted(params[n]) for n in names]))
-        for i, combo in enumerate(combos, start=1):
-            out.append(Candidate(family, i, dict(zip(names, combo))))
-    return out
+    return [c for family in sorted(by_family) for c in combine(family, by_family[family])]
+
+
+def combine(family: str, params: Mapping[str, Iterable[float]]) -> list[Candidate]:
+    """Every combination of the given parameter values, numbered as by
+    :func:`expand_grid`."""
+    names = sorted(params, key=lambda p: (PARAM_ORDER.index(p) if p in PARAM_ORDER else len(PARAM_ORDER), p))
+    combos = sorted(itertools.product(*[sorted(set(params[n])) for n in names]))
+    return [Candidate(family, i, dict(zip(names, combo))) for i, combo in enumerate(combos, start=1)]
 
 
 def grid_table(spark: SparkSession, candidates: Sequence[Candidate]) -> DataFrame:
@@ -85,19 +90,18 @@ def fold_scores(
     fold_col: str,
     n_folds: int,
     parallelism: int = 4,
-    inner_parallelism: int | None = None,
+    inner_parallelism: int = 1,
 ) -> list[tuple[int, int, int, float]]:
     """(candidate_id, fold, n_rows, weighted_f1) for every candidate and fold:
     fit on the other folds, score the fold.
 
     ``parallelism`` fits run side by side, each fitting up to
-    ``inner_parallelism`` one-vs-rest classes at once (default: all).  The
-    concurrency, not extra partitions, keeps the cores busy, so a small
-    training table keeps its partitioning and each fit schedules few tasks."""
+    ``inner_parallelism`` one-vs-rest classes at once.  Every running binary fit
+    caches its own copy of the training rows, so raise these for small tables
+    only."""
     table = rows.select(label, fold_col, *features).persist()
     try:
         labels = fit_labels(table, label)
-        inner = inner_parallelism or len(labels)
         fold_sizes = {r[0]: int(r[1]) for r in table.groupBy(fold_col).count().collect()}
 
         def run(task):
@@ -111,7 +115,7 @@ def fold_scores(
                 family,
                 candidate.params,
                 labels=labels,
-                parallelism=inner,
+                parallelism=inner_parallelism,
                 spread_input=False,
             )
             scored = models.score(model, test, prediction="__cv_predicted")
@@ -137,5 +141,28 @@ def summarise(spark: SparkSession, scores: DataFrame, grid: DataFrame) -> DataFr
     order = Window.orderBy(F.col("mean_f1").desc(), F.col("candidate_id"))
     ranked = summary.withColumn("rank", F.row_number().over(order).cast("int"))
     return grid.join(ranked, "candidate_id").select(
-        "candidate_id", "max_depth", "max_iter", "step_size", "mean_f1", "std_f1", "rank"
+        "candidate_id", "max_depth", "max_iter", "num_trees", "step_size", "mean_f1", "std_f1", "rank"
     )
+
+
+def tune(
+    rows: DataFrame,
+    label: str,
+    features: Sequence[str],
+    candidates: Sequence[Candidate],
+    fold_col: str,
+    n_folds: int,
+    model_dir: str,
+    parallelism: int = 4,
+) -> DataFrame:
+    """Cross-validate the candidates (all of one family) on any labelled table,
+    refit the best on all rows and save it, replacing any model at ``model_dir``.
+    Returns the summary of :func:`summarise`."""
+    spark = rows.sparkSession
+    family = candidates[0].family
+    scores = fold_scores(rows, label, features, family, candidates, fold_col, n_folds, parallelism)
+    summary = summarise(spark, spark.createDataFrame(scores, SCORES), grid_table(spark, candidates))
+    ranked = sorted(summary.collect(), key=lambda r: r["rank"])
+    best = next(c for c in candidates if c.candidate_id == ranked[0]["candidate_id"])
+    models.save_model(models.train(rows, label, features, family, best.params), model_dir, overwrite=True)
+    return spark.createDataFrame(ranked, summary.schema)

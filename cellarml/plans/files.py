@@ -4,7 +4,8 @@ another, save the model; or evaluate a saved model on a labelled file.
 These take file paths like the command-line trainers they replace.  Columns
 are bound by their cleaned header names (quotes removed, trimmed, lower
 case, inner spaces as '_'); features are the given names, or by default every
-numeric column except the label, in the training file's order.  The label
+column except the label and those the caller excludes, in the training file's
+order.  A feature column that holds text fails the job.  The label
 dictionary and feature order are saved with the model, so a validation or
 test file may order its columns differently, carry extra columns, or hold
 classes in other proportions without changing what an index means.
@@ -16,6 +17,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cellarml.functions.columns import clean_name_text, feature_columns
 from cellarml.operators import metrics, models
@@ -29,6 +31,12 @@ def _load(spark: SparkSession, path: str, sep: str, label: str) -> DataFrame:
     return df
 
 
+def _require_numbers(df: DataFrame, features: Sequence[str], path: str) -> None:
+    text = [f for f in features if not isinstance(df.schema[f].dataType, T.NumericType)]
+    if text:
+        raise ColumnMismatch(f"feature columns {text} of {path!r} hold values that are not numbers")
+
+
 def train_files_job(
     spark: SparkSession,
     train_path: str,
@@ -39,16 +47,30 @@ def train_files_job(
     features: Sequence[str] | None = None,
     sep: str = ";",
     params: dict | None = None,
+    exclude: Sequence[str] = (),
 ) -> DataFrame:
     """Train a family on a labelled file, save it (replacing any model at
-    ``model_path``), and report weighted F1 on the validation file."""
+    ``model_path``), and report rows used, classes and the saved model's
+    weighted F1 on the validation file.  Rows with an empty or NaN field are
+    skipped."""
     label = clean_name_text(label)
     train = _load(spark, train_path, sep, label)
-    features = [clean_name_text(f) for f in features] if features else feature_columns(train, label)
+    if features:
+        features = [clean_name_text(f) for f in features]
+    else:
+        features = feature_columns(train, label, [clean_name_text(c) for c in exclude], numeric_only=False)
+    _require_numbers(train, features, train_path)
     rows = models.valid_rows(train, features, label)
     model = models.train(rows, label, features, family, params)
     models.save_model(model, model_path, overwrite=True)
-    return evaluate_files_job(spark, validate_path, model_path, sep)
+    report = evaluate_files_job(spark, validate_path, model_path, sep)
+    return report.select(
+        "model_family",
+        F.lit(rows.count()).cast("long").alias("n_train"),
+        "n_valid",
+        F.lit(len(models.describe(model).labels)).alias("n_classes"),
+        "weighted_f1",
+    )
 
 
 def evaluate_files_job(spark: SparkSession, test_path: str, model_path: str, sep: str = ";") -> DataFrame:
@@ -60,6 +82,7 @@ def evaluate_files_job(spark: SparkSession, test_path: str, model_path: str, sep
     missing = [f for f in info.features if f not in test.columns]
     if missing:
         raise ColumnMismatch(f"{test_path!r} lacks features {missing}; found {test.columns}")
+    _require_numbers(test, info.features, test_path)
     scored = models.score(model, models.valid_rows(test, info.features, info.label), prediction="__predicted")
     report = metrics.weighted_f1(scored, info.label, "__predicted")
     return report.select(F.lit(info.family).alias("model_family"), F.col("n_rows").alias("n_valid"), "weighted_f1")

@@ -1,15 +1,17 @@
-"""Tuning of one-vs-rest boosted trees over the search-grid table by
-three-fold cross-validation on the labelled pool (folds: sample_id mod 3)."""
+"""Tuning by three-fold cross-validation: one-vs-rest boosted trees over the
+search-grid table on the labelled pool (folds: sample_id mod 3), and random
+forests on the graded uploads."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellarml.functions.folds import key_fold
+from cellarml.functions.folds import hashed_fold, key_fold
 from cellarml.operators import models, tuning
 from cellarml.plans.jobs import evaluate_model
 from cellarml.plans.samples import evaluation_rows, training_rows
+from cellarml.plans.uploads import ingest_lab_files_job
 from cellarml.sources.storage import new_work_dir
 from cellarml.sources.tables import FEATURES, LABEL, read_table
 
@@ -25,23 +27,20 @@ def _candidates(spark: SparkSession, tables_dir: str, family: str = FAMILY) -> l
     return [c for c in tuning.expand_grid(read_table(spark, tables_dir, "search_grid")) if c.family == family]
 
 
-def _scores(spark: SparkSession, tables_dir: str, candidates, parallelism: int = 12) -> DataFrame:
-    rows = training_rows(spark, tables_dir).withColumn("fold", key_fold("sample_id", FOLDS))
-    scores = tuning.fold_scores(rows, LABEL, FEATURES, FAMILY, candidates, "fold", FOLDS, parallelism=parallelism)
-    return spark.createDataFrame(scores, "candidate_id int, fold int, n_rows long, weighted_f1 double")
+def _folded_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return training_rows(spark, tables_dir).withColumn("fold", key_fold("sample_id", FOLDS))
 
 
 def cross_validation_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _scores(spark, tables_dir, _candidates(spark, tables_dir))
-
-
-def _results(spark: SparkSession, tables_dir: str, candidates) -> DataFrame:
-    grid = tuning.grid_table(spark, candidates)
-    return tuning.summarise(spark, _scores(spark, tables_dir, candidates), grid)
+    rows, candidates = _folded_rows(spark, tables_dir), _candidates(spark, tables_dir)
+    return spark.createDataFrame(
+        tuning.fold_scores(rows, LABEL, FEATURES, FAMILY, candidates, "fold", FOLDS), tuning.SCORES
+    )
 
 
 def tuning_results(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _results(spark, tables_dir, _candidates(spark, tables_dir))
+    grid = tuning.grid_table(spark, _candidates(spark, tables_dir))
+    return tuning.summarise(spark, cross_validation_scores(spark, tables_dir), grid).drop("num_trees")
 
 
 def tune(
@@ -53,15 +52,10 @@ def tune(
     """Cross-validate every candidate, refit the best on all training rows,
     save it, and score the holdout rows with the saved model."""
     candidates = candidates if candidates is not None else _candidates(spark, tables_dir)
-    computed = _results(spark, tables_dir, candidates)
-    # One row per candidate: keep the summary as a small local table so the
-    # fits behind it never run twice.
-    results = spark.createDataFrame(computed.collect(), computed.schema)
-    best = results.where(F.col("rank") == 1).first()
-    chosen = next(c for c in candidates if c.candidate_id == best["candidate_id"])
     model_dir = model_dir or new_work_dir(spark, "tuned_model")
-    model = models.train(training_rows(spark, tables_dir), LABEL, FEATURES, FAMILY, chosen.params)
-    models.save_model(model, model_dir, overwrite=True)
+    rows = _folded_rows(spark, tables_dir)
+    results = tuning.tune(rows, LABEL, FEATURES, candidates, "fold", FOLDS, model_dir).drop("num_trees")
+    best = results.where(F.col("rank") == 1).first()
     report = evaluate_model(models.load_model(model_dir), evaluation_rows(spark, tables_dir)).first()
     holdout = {"n_valid": int(report["n_valid"]), "weighted_f1": float(report["weighted_f1"])}
     return results, model_dir, {**holdout, "candidate_id": int(best["candidate_id"]), "cv_f1": float(best["mean_f1"])}
@@ -97,6 +91,34 @@ def tune_boosted_job(
     return spark.read.parquet(output_dir)
 
 
+def tune_uploads_job(
+    spark: SparkSession, tables_dir: str, model_dir: str | None = None, output_dir: str | None = None
+) -> DataFrame:
+    """Grid-search a random forest on the graded raw uploads, save the winner and
+    write one row per candidate; the winner's holds its holdout weighted F1.
+
+    Upload lines have no sample key, so a line's values decide its fold and
+    repeated lines share one."""
+    rows = ingest_lab_files_job(spark, tables_dir).where(F.col(LABEL).isNotNull())
+    rows = rows.withColumn("fold", hashed_fold([*FEATURES, LABEL], FOLDS))
+    candidates = tuning.combine("forest", {"max_depth": (3, 5, 7), "num_trees": (20, 50, 100)})
+    model_dir = model_dir or new_work_dir(spark, "tuned_forest")
+    results = tuning.tune(rows, LABEL, FEATURES, candidates, "fold", FOLDS, model_dir)
+    report = evaluate_model(models.load_model(model_dir), evaluation_rows(spark, tables_dir)).first()
+    is_best = F.col("rank") == 1
+    output_dir = output_dir or new_work_dir(spark, "forest_candidates")
+    results.select(
+        "max_depth",
+        "num_trees",
+        F.lit(rows.count()).cast("long").alias("n_train"),
+        F.lit(report["n_valid"]).cast("long").alias("n_valid"),
+        F.col("mean_f1").alias("cv_f1"),
+        is_best.alias("is_best"),
+        F.when(is_best, F.lit(report["weighted_f1"])).alias("valid_f1"),
+    ).coalesce(1).write.parquet(output_dir)
+    return spark.read.parquet(output_dir)
+
+
 # DuckDB SQL stating the same candidate list; the test suite compares with it.
 PARAMETER_GRID_SQL = """
 WITH g AS (SELECT DISTINCT family, param, value FROM search_grid),

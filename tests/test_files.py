@@ -43,3 +43,13 @@ def test_wrong_delimiter_names_the_columns_found(spark, tmp_path, scratch):
     write_file(train, "col a;col b;quality", samples(50, 3, [1, 1, 1]))
     with pytest.raises(ColumnMismatch, match="found"):
         train_files_job(spark, str(train), str(train), f"{scratch}/m", sep=",")
+
+
+def test_a_feature_column_with_text_fails_by_name(spark, tmp_path, scratch):
+    train = tmp_path / "train.csv"
+    rows = samples(50, 4, [1, 1, 1])
+    write_file(train, "col a;col b;quality", [*rows, (1.5, "NA", 5)])
+    with pytest.raises(ColumnMismatch, match="col_b"):
+        train_files_job(spark, str(train), str(train), f"{scratch}/m")
+    report = train_files_job(spark, str(train), str(train), f"{scratch}/m", exclude=["col b"]).first()
+    assert (report["n_train"], report["n_valid"], report["n_classes"]) == (51, 51, 3)

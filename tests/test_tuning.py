@@ -72,3 +72,18 @@ def test_tune_refits_and_saves_the_best_candidate(spark, small_tables, scratch):
     again = evaluate_model(saved, evaluation_rows(spark, small_tables)).first()
     assert again["weighted_f1"] == pytest.approx(best["weighted_f1"], abs=1e-12)
     assert results.columns == ["candidate_id", "max_depth", "max_iter", "step_size", "mean_f1", "std_f1", "rank"]
+
+
+def test_any_table_and_family_can_be_tuned(spark, scratch):
+    from cellarml.functions.folds import hashed_fold
+    from cellarml.operators import models
+
+    rng = random.Random(8)
+    rows = [(y + rng.gauss(0, 0.2), rng.random(), y) for y in (1, 2, 3) * 60]
+    df = spark.createDataFrame(rows, "x double, z double, kind int").withColumn("fold", hashed_fold(["x", "z", "kind"]))
+    candidates = tuning.combine("forest", {"num_trees": [3, 2], "max_depth": [2]})
+    assert [c.params for c in candidates] == [{"max_depth": 2, "num_trees": 2}, {"max_depth": 2, "num_trees": 3}]
+    found = tuning.tune(df, "kind", ["x", "z"], candidates, "fold", 3, f"{scratch}/forest").collect()
+    assert [r["rank"] for r in found] == [1, 2] and found[0]["mean_f1"] >= found[1]["mean_f1"] > 0.5
+    saved = models.load_model(f"{scratch}/forest")
+    assert models.classifier_stage(saved).getNumTrees == found[0]["num_trees"]

@@ -126,3 +126,17 @@ def _exists(spark, path):
         return True
     except Exception:
         return False
+
+
+def test_upload_scores_cover_every_good_line(spark, small_tables, scratch):
+    from pyspark.sql import functions as F
+
+    from cellarml.plans.uploads import score_lab_files_job
+
+    scored = score_lab_files_job(spark, small_tables, output_dir=f"{scratch}/scores")
+    good = spark.read.parquet(f"{scratch}/scores/rows")
+    assert scored.select("file_id", "line_no", "quality").exceptAll(good.select("file_id", "line_no", "quality")).isEmpty()
+    assert scored.count() == good.count() and scored.where("predicted_quality IS NULL").isEmpty()
+    graded = scored.where("quality IS NOT NULL").groupBy("file_id").agg(F.count("*").alias("n_rows"))
+    per_upload = spark.read.parquet(f"{scratch}/scores/upload_f1")
+    assert sorted(graded.collect()) == sorted(per_upload.select("file_id", "n_rows").collect())
