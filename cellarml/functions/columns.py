@@ -4,6 +4,7 @@ inside whole-stage code generation and never leave the JVM."""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -13,8 +14,6 @@ from pyspark.sql import types as T
 # Plain decimal number: optional sign, digits, optional '.' fraction; no
 # exponent, no thousands separator, no decimal comma.
 PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-# Plain integer: optional sign and digits only.
-PLAIN_INTEGER = r"^[+-]?[0-9]+$"
 
 
 def col_of(name: str) -> Column:
@@ -39,19 +38,6 @@ def any_missing(names: Iterable[str]) -> Column:
     return ~all_present(names)
 
 
-def as_double(name: str) -> Column:
-    """Read a feature as double without rounding, whatever its numeric type."""
-    return col_of(name).cast(T.DoubleType())
-
-
-def is_plain_decimal(c: Column) -> Column:
-    return c.rlike(PLAIN_DECIMAL)
-
-
-def is_plain_integer(c: Column) -> Column:
-    return c.rlike(PLAIN_INTEGER)
-
-
 def clean_name(c: Column) -> Column:
     """Clean a raw header name: drop every double quote, trim, lower-case and
     join inner runs of spaces with one underscore."""
@@ -61,9 +47,7 @@ def clean_name(c: Column) -> Column:
 
 def clean_name_text(name: str) -> str:
     """The same cleaning as :func:`clean_name`, for a Python string."""
-    import re
-
-    return re.sub(r"\s+", "_", name.replace('"', "").strip().lower())
+    return re.sub(r"\s+", "_", name.replace('"', "").strip(" ").lower(), flags=re.ASCII)
 
 
 def feature_columns(

@@ -1,6 +1,6 @@
 """UTC calendar helpers that do not depend on the session time zone.
 
-Dates and hour buckets are derived from epoch microseconds, so a month or day
+Dates are derived from epoch microseconds, so a month or day
 boundary is the same in every session, whatever ``spark.sql.session.timeZone``
 says."""
 
@@ -10,7 +10,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _MICROS_PER_DAY = 86_400_000_000
-_MICROS_PER_HOUR = 3_600_000_000
 
 
 def utc_date(ts: Column) -> Column:
@@ -22,10 +21,6 @@ def utc_month(ts: Column) -> Column:
     return F.trunc(utc_date(ts), "month")
 
 
-def utc_hour_start(ts: Column) -> Column:
-    return F.timestamp_micros(F.floor(F.unix_micros(ts) / _MICROS_PER_HOUR) * _MICROS_PER_HOUR)
-
-
 def seconds_between(start: Column, end: Column) -> Column:
     """Exact elapsed seconds (microsecond precision) from start to end."""
     return (F.unix_micros(end) - F.unix_micros(start)) / 1_000_000.0

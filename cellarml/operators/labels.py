@@ -20,6 +20,14 @@ from cellarml.functions.columns import col_of
 MAX_CLASSES = 10_000
 
 
+def _class_counts(df: DataFrame, label: str) -> DataFrame:
+    return (
+        df.where(col_of(label).isNotNull())
+        .groupBy(col_of(label).alias("class_value"))
+        .agg(F.count(F.lit(1)).alias("n_rows"))
+    )
+
+
 def label_dictionary(df: DataFrame, label: str) -> DataFrame:
     """One row per distinct non-null label value: class_value, class_index, n_rows.
 
@@ -27,28 +35,21 @@ def label_dictionary(df: DataFrame, label: str) -> DataFrame:
     huge table with a heavily skewed label; the window then ranks at most a
     few thousand class rows.
     """
-    counts = (
-        df.where(col_of(label).isNotNull())
-        .groupBy(col_of(label).alias("class_value"))
-        .agg(F.count(F.lit(1)).alias("n_rows"))
-    )
     order = Window.orderBy(F.col("n_rows").desc(), F.col("class_value").cast("string"))
-    return counts.withColumn("class_index", (F.row_number().over(order) - 1).cast("int")).select(
+    return _class_counts(df, label).withColumn("class_index", (F.row_number().over(order) - 1).cast("int")).select(
         "class_value", "class_index", "n_rows"
     )
 
 
-def dictionary_labels(dictionary: DataFrame) -> list[str]:
-    """The dictionary as a list of class values as text, in index order."""
-    rows = dictionary.orderBy("class_index").select(F.col("class_value").cast("string")).collect()
-    if len(rows) > MAX_CLASSES:
-        raise ValueError(f"label has {len(rows)} classes, more than {MAX_CLASSES}")
-    return [r[0] for r in rows]
-
-
 def fit_labels(df: DataFrame, label: str) -> list[str]:
-    """Learn the dictionary from training rows; returns class values as text."""
-    labels = dictionary_labels(label_dictionary(df, label))
+    """Learn the dictionary from training rows; returns class values as text in
+    index order.  A label with more than MAX_CLASSES values is refused before
+    they are gathered."""
+    text = F.col("class_value").cast("string")
+    ordered = _class_counts(df, label).orderBy(F.col("n_rows").desc(), text)
+    labels = [r[0] for r in ordered.select(text).limit(MAX_CLASSES + 1).collect()]
+    if len(labels) > MAX_CLASSES:
+        raise ValueError(f"label column {label!r} has more than {MAX_CLASSES} classes")
     if not labels:
         raise ValueError(f"no non-null value in label column {label!r}")
     return labels

@@ -161,8 +161,8 @@ def _finish_stage(label_type: str) -> SQLTransformer:
     )
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give an iterative fit at least one partition per core.
+def spread(df: DataFrame, partitions: int) -> DataFrame:
+    """Give an iterative fit at least so many partitions.
 
     MLlib runs one task per input partition on every pass; a small table read
     from one file is a single partition and would keep one core busy.  Inputs
@@ -170,9 +170,8 @@ def spread(df: DataFrame) -> DataFrame:
     are, so this never adds a shuffle at scale.  Counting partitions plans the
     input; when the input itself ends in a shuffle, adaptive execution runs
     that stage once to size it, a single pass next to the fit's many."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+    if df.rdd.getNumPartitions() < partitions:
+        return df.repartition(partitions)
     return df
 
 
@@ -184,7 +183,7 @@ def train(
     params: Mapping[str, float] | None = None,
     labels: list[str] | None = None,
     parallelism: int | None = None,
-    spread_input: bool = True,
+    min_partitions: int | None = 8,
     on_invalid: str = "error",
 ) -> PipelineModel:
     """Fit one model.
@@ -196,9 +195,10 @@ def train(
 
     ``labels`` is the dictionary as text in index order; it is learned from
     ``df`` when not given.  ``parallelism`` is how many one-vs-rest classes
-    are fitted at once (default: all of them, up to 16).  ``spread_input=False``
-    keeps the input's partitioning, for callers that run many small fits side
-    by side.
+    are fitted at once (default: all of them, up to 16).  An input with fewer
+    than ``min_partitions`` partitions is dealt into that many, whatever the
+    cluster's size, so that a fit does not change with it; None keeps the
+    input's partitioning, for callers that run many small fits side by side.
     """
     features = list(features)
     if labels is None:
@@ -213,8 +213,9 @@ def train(
     rows = df.select(col_of(label), *[col_of(f).cast("double").alias(c) for f, c in zip(features, feature_cols)])
     fit_assembler = VectorAssembler(inputCols=feature_cols, outputCol=VECTOR, handleInvalid=on_invalid)
     table = fit_assembler.transform(indexer.transform(rows))
+    table = table.select(VECTOR, LABEL_INDEX)
     classifier = make_classifier(family, params, parallelism).fit(
-        spread(table.select(VECTOR, LABEL_INDEX)) if spread_input else table.select(VECTOR, LABEL_INDEX)
+        spread(table, min_partitions) if min_partitions else table
     )
     # Scoring keeps every row: invalid features become zeros in the vector
     # and the prediction is nulled afterwards.

@@ -116,7 +116,7 @@ def fold_scores(
                 candidate.params,
                 labels=labels,
                 parallelism=inner_parallelism,
-                spread_input=False,
+                min_partitions=None,
             )
             scored = models.score(model, test, prediction="__cv_predicted")
             f1 = metrics.weighted_f1_value(scored, label, "__cv_predicted")
