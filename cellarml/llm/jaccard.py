@@ -36,10 +36,11 @@ def shingles(runs: Runs) -> tuple[np.ndarray, np.ndarray]:
     total = np.zeros(n, np.uint64)
     whole = np.zeros(n, bool)
     for k in range(WORDS):
+        left = max(n - k, 0)
         same = np.zeros(n, bool)
-        same[: n - k] = doc[k:] == doc[: n - k]
+        same[:left] = doc[k:] == doc[:left]
         later = np.zeros(n, np.uint64)
-        later[: n - k] = own[k:]
+        later[:left] = own[k:]
         total = total * _STEP + np.where(same, later, np.uint64(0))
         whole = same
     first = np.ones(n, bool)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cellarml.llm import bpe, graph, jaccard, language, mixture, quality, segments, separators, shards, toxicity
 from cellarml.llm.components import connected_components
+from cellarml.llm.tokens import text_runs
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long, score double, Shard int"
 
@@ -57,6 +58,19 @@ def test_similar_documents_match_all_pairs(odd_documents, no_documents):
     assert jaccard.join_similar(no_documents).count() == 0
 
 
+@pytest.mark.parametrize("n", range(7))
+def test_few_words_alone_are_one_shingle(n):
+    runs = next(text_runs(pa.array([" ".join("abcdefg"[:n])])))
+    doc, own = jaccard.shingles(runs)
+    assert len(doc) == len(set(own.tolist())) == (max(1, n - 4) if n else 0)
+
+
+def test_a_table_of_one_short_text(spark):
+    for text in ("two words", "just three words"):
+        found = jaccard.join_similar(spark.createDataFrame([(5, text)], "doc_id long, text string")).collect()
+        assert [tuple(r) for r in found] == [(5, 5, 0, 1)]
+
+
 def test_one_document_of_each_group_stays(odd_documents):
     kept = jaccard.keep_one_of_each(odd_documents)
     ids = [r.doc_id for r in kept.collect()]
