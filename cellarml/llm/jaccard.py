@@ -150,7 +150,7 @@ def _verified(members: DataFrame, threshold: float) -> DataFrame:
     """(text, root, links) for the texts with a partner in their part: the number
     of partners at the threshold and the smallest text connected there."""
 
-    def compare(ids: np.ndarray, block: np.ndarray, doc: np.ndarray, shingle: np.ndarray):
+    def compare(ids: np.ndarray, block: np.ndarray, within: bool, doc: np.ndarray, shingle: np.ndarray):
         n = len(ids)
         _, column = np.unique(shingle, return_inverse=True)
         pairs = np.unique(column.astype(np.int64) * n + doc)
@@ -166,7 +166,7 @@ def _verified(members: DataFrame, threshold: float) -> DataFrame:
         near = shared >= threshold * (size[:, None] + size - shared) - 1e-6
         near &= (size > 0)[:, None] & (size > 0)
         near[np.arange(n), np.arange(n)] = False
-        if block.min() != block.max():
+        if not within:  # links inside a block count once, where it is paired with itself
             near &= block[:, None] != block
         root = np.arange(n)
         while True:
@@ -180,7 +180,7 @@ def _verified(members: DataFrame, threshold: float) -> DataFrame:
 
     def run(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([("component", "ascending"), ("pair", "ascending"), ("text", "ascending")])
-        ids, block = rows["text"].to_numpy(), rows["block"].to_numpy()
+        ids, block, within = (rows[c].to_numpy() for c in ("text", "block", "within"))
         part = rows["component"].to_numpy(), rows["pair"].to_numpy()
         cuts = np.flatnonzero((np.diff(part[0]) != 0) | (np.diff(part[1]) != 0)) + 1
         found = [(r.first + d, s) for r in text_runs(pa.concat_arrays(rows["content"].chunks)) for d, s in [shingles(r)]]
@@ -188,7 +188,7 @@ def _verified(members: DataFrame, threshold: float) -> DataFrame:
         out = [(np.zeros(0, np.int64),) * 3]
         for a, b in zip([0, *cuts], [*cuts, len(ids)], strict=True):
             own = slice(*np.searchsorted(doc, [a, b]))
-            out.append(compare(ids[a:b], block[a:b], doc[own] - a, shingle[own]))
+            out.append(compare(ids[a:b], block[a:b], within[a], doc[own] - a, shingle[own]))
         return pa.table(dict(zip(("text", "root", "links"), map(np.concatenate, zip(*out, strict=True)), strict=True)))
 
     return members.groupBy("bin").applyInArrow(run, "text long, root long, links long")
@@ -242,6 +242,7 @@ def join_similar(documents: DataFrame, threshold: float = 0.8, recall: float = 0
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
         .select(
             "component", "text", "block", "content",
+            (F.col("block") == F.col("other")).alias("within"),
             F.xxhash64(pair).alias("pair"),
             F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("component"), F.lit(bins)))
             .otherwise(F.xxhash64("component", pair)).alias("bin"),

@@ -71,6 +71,15 @@ def test_a_table_of_one_short_text(spark):
         assert [tuple(r) for r in found] == [(5, 5, 0, 1)]
 
 
+def test_links_count_once_in_small_groups_of_long_texts(spark, words, monkeypatch):
+    monkeypatch.setattr(jaccard, "BLOCK_WORDS", 100)  # each pair of texts is dealt into two blocks
+    draw = random.Random(8)
+    texts = [[draw.choice(words) for _ in range(60)] for _ in range(12)]
+    rows = [(2 * i + j, " ".join([*t[:-1], last])) for i, t in enumerate(texts) for j, last in enumerate(("one", "other"))]
+    found = jaccard.join_similar(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.class_id, r.links) for r in found} == {(i, i - i % 2, 1) for i in range(24)}
+
+
 def test_one_document_of_each_group_stays(odd_documents):
     kept = jaccard.keep_one_of_each(odd_documents)
     ids = [r.doc_id for r in kept.collect()]
