@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -111,7 +112,7 @@ class LanguageModel:
         total = np.zeros((len(texts), len(self.tables)))
         size = np.zeros(len(texts))
         for runs in text_runs(texts):
-            words = np.flatnonzero((runs.kind == WORD) & _has_letter(runs))
+            words = np.flatnonzero((runs.kind == WORD) & _is_no_number(runs))
             if not len(words):
                 continue
             doc, start, end = (x[words] for x in (runs.doc, runs.start, runs.end))
@@ -134,8 +135,10 @@ class LanguageModel:
 
     def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
         """The language of each (lower-case) text and its share of belief, where
-        every piece more than the best language's halves a language's belief."""
+        every piece more than the best language's halves a language's belief.
+        Texts without a letter of any script have none."""
         total, size = self.parse(texts)
+        size[~pc.match_substring_regex(texts, r"\p{L}").fill_null(False).to_numpy(zero_copy_only=False)] = 0
         if not self.tables:
             return [UNDETERMINED] * len(texts), np.zeros(len(texts))
         belief = np.exp2(total.min(1, keepdims=True) - total)
@@ -144,7 +147,7 @@ class LanguageModel:
         return [self.languages[b] if s else UNDETERMINED for b, s in zip(best.tolist(), size.tolist(), strict=True)], score
 
 
-def _has_letter(runs) -> np.ndarray:
+def _is_no_number(runs) -> np.ndarray:
     """Whether each run has a byte other than an ASCII digit."""
     other = np.concatenate([[0], np.cumsum((runs.data < 48) | (runs.data > 57))])
     return other[runs.end] > other[runs.start]
@@ -164,7 +167,7 @@ def fit_languages(sample: pa.Table, bytes_per_language: int = 60_000) -> Languag
     of = np.array([languages.index(x) for x in labels], int)
     share = 1 / np.maximum(1, np.bincount(of, minlength=len(languages)))
     for runs in text_runs(texts):
-        keep = (runs.kind == WORD) & _has_letter(runs)
+        keep = (runs.kind == WORD) & _is_no_number(runs)
         doc, start, end = runs.doc[keep], runs.start[keep], runs.end[keep]
         _, first = np.unique(runs.hashes()[keep] ^ (doc.astype(np.uint64) << np.uint64(40)), return_index=True)
         data = runs.data.tobytes()

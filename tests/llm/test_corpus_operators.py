@@ -216,6 +216,16 @@ def test_classifiers_on_held_out_documents(spark, words, odd_documents, no_docum
     assert quality.keep_good(no_documents, votes).count() == 0
 
 
+def test_signs_beyond_ascii_are_no_language(spark):
+    texts = ["25 €", "•", "— 5 –", "★★★", "🙂", "١٢٣", "", None, "chat €", "é", "猫", "кот 5"]
+    model = language.fit_languages(pa.table({"text": ["the cat sat", "le chat — 5 €"], "label": ["en", "fr"]}))
+    found, score = model.predict(pa.array(texts))
+    assert [x == "und" for x in found] == [s == 0 for s in score] == [True] * 8 + [False] * 4
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    kept = language.label_languages(documents, spark.sparkContext.broadcast(model))
+    assert {r.doc_id for r in kept.collect()} == {8, 9, 10, 11}
+
+
 def test_language_model_survives_sending():
     sample = pa.table({"text": ["the cat sat", "le chat noir", "x"], "label": ["en", "fr", "en"]})
     model = language.fit_languages(sample)
