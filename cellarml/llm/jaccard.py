@@ -112,36 +112,23 @@ def _prefix_links(members: DataFrame, least: float) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: tuple | None = None
-        crowd = None  # the (key, first text) of a prefix with too many texts to compare
 
-        def out(edges: list) -> pa.RecordBatch:
-            a, b = (np.concatenate(x) for x in zip(*edges, strict=True))
+        def out(a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
 
         for batch in batches:
+            if not batch.num_rows:
+                continue
             key, text = batch["key"].to_numpy(), batch["text"].to_numpy()
             data = b"".join(batch["signature"].to_pylist())
             now = (key, text, np.frombuffer(data, np.uint32).reshape(len(key), -1))
             if held is not None:
                 now = tuple(np.concatenate(x) for x in zip(held, now, strict=True))
-            edges = []
-            key, text, minima = now
-            starts = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
-            sizes = np.diff(np.append(starts, len(key)))
-            rest = np.ones(len(key), bool)
-            for at in np.flatnonzero((sizes > CROWD) | (crowd is not None and key[starts] == crowd[0])):
-                group = slice(starts[at], starts[at] + sizes[at])
-                if crowd is None or crowd[0] != key[starts[at]]:
-                    crowd = (key[starts[at]], text[starts[at]])
-                edges.append((text[group], np.full(sizes[at], crowd[1])))
-                rest[group] = False
-            rest[starts[-1] :] &= False
-            edges.append(linked(key[rest], text[rest], minima[rest]))
-            last = slice(starts[-1], None)
-            held = tuple(x[last] for x in now) if crowd is None or crowd[0] != key[-1] else None
-            yield out(edges)
+            last = np.searchsorted(now[0], now[0][-1])  # the last prefix may go on in the next batch
+            held = tuple(x[last:] for x in now)
+            yield out(*linked(*(x[:last] for x in now)))
         if held is not None:
-            yield out([linked(*held)])
+            yield out(*linked(*held))
 
     return members.select("key", "text", "signature").mapInArrow(run, "a long, b long")
 
@@ -219,15 +206,18 @@ def join_similar(documents: DataFrame, threshold: float = 0.8, recall: float = 0
         .select("high", "low", "copies", F.col("first.doc_id").alias("text"), "first.words", "first.signature")
         .checkpoint()
     )
-    # Prefixes under which at least two texts meet.
+    # Prefixes under which at least two texts meet.  The texts of a crowded one are tied to its
+    # smallest text where they are, so that no task has to hold them all.
     width = 4 * depth
     keys = F.array(*[F.xxhash64(F.substring("signature", t * width + 1, width), F.lit(t)) for t in range(TREES)])
     met = texts.select("text", F.explode(keys).alias("key"))
-    shared = met.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    members = met.join(shared, "key").join(texts.select("text", "signature"), "text")
-    sorted_members = members.repartition("key").sortWithinPartitions("key", "text")
+    shared = met.groupBy("key").agg(F.count("*").alias("n"), F.min("text").alias("first")).where("n > 1")
+    members = met.join(shared, "key")
+    crowded = members.where(F.col("n") > CROWD).select(F.col("text").alias("a"), F.col("first").alias("b"))
+    few = members.where(F.col("n") <= CROWD).select("text", "key").join(texts.select("text", "signature"), "text")
+    sorted_few = few.repartition("key").sortWithinPartitions("key", "text")
     # 64 minima estimate a similarity to about 0.05; a true pair would have to be off by four times that.
-    candidates = connected_components(_prefix_links(sorted_members, threshold - 0.2))
+    candidates = connected_components(_prefix_links(sorted_few, threshold - 0.2).union(crowded))
 
     sized = candidates.select(F.col("node").alias("text"), "component").join(texts.select("text", "words"), "text")
     blocks = F.ceil(F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("words") / BLOCK_WORDS))

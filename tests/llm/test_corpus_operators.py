@@ -80,6 +80,23 @@ def test_links_count_once_in_small_groups_of_long_texts(spark, words, monkeypatc
     assert {(r.doc_id, r.class_id, r.links) for r in found} == {(i, i - i % 2, 1) for i in range(24)}
 
 
+def test_crowded_prefixes_are_not_gathered(spark, words, monkeypatch):
+    monkeypatch.setattr(jaccard, "CROWD", 5)
+    sizes, prefix_links = [], jaccard._prefix_links
+
+    def watched(members, least):
+        sizes.extend(r["count"] for r in members.groupBy("key").count().collect())
+        return prefix_links(members, least)
+
+    monkeypatch.setattr(jaccard, "_prefix_links", watched)
+    draw = random.Random(9)
+    base = [draw.choice(words) for _ in range(100)]
+    rows = [(i, " ".join([*base, f"end{i}"])) for i in range(20)] + [(20 + i, " ".join([*base[50:], *base[:30], f"end{i}"])) for i in range(3)]
+    found = jaccard.join_similar(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.class_id, r.links) for r in found} == {(i, 0, 19) if i < 20 else (i, 20, 2) for i in range(23)}
+    assert sizes and max(sizes) <= 5
+
+
 def test_one_document_of_each_group_stays(odd_documents):
     kept = jaccard.keep_one_of_each(odd_documents)
     ids = [r.doc_id for r in kept.collect()]
