@@ -1,8 +1,11 @@
 """Identify languages by cross-parsing.
 
 A suffix automaton of a language's sample recognises every piece of text that
-occurs in it.  A text is cut, from the left, into the longest pieces found in a
-language's sample; the language that needs the fewest pieces wins.
+occurs in it.  Each word of a text is cut, from the left, into the longest pieces
+found in a language's sample; the language that needs the fewest pieces wins.
+
+The sample is a list of distinct words, each given to one language, not running
+text, and no piece goes on across a blank: the order of words does not count.
 """
 
 from __future__ import annotations
