@@ -18,6 +18,8 @@ from cellarml.llm.quality import learn_quality, score_quality
 from cellarml.llm.segments import nearest_by_product
 from cellarml.llm.shards import assign_shards
 from cellarml.llm.toxicity import score_toxicity
+from cellarml.llm.warc import read_archive, write_archive
+from cellarml.sources.storage import new_work_dir
 from cellarml.sources.tables import read_table
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -89,3 +91,10 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     return placed.withColumn("law", F.lit("key")).select(
         "doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard"
     )
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all pages as a WARC archive and return what its records say of them."""
+    path = new_work_dir(spark, "archive")
+    write_archive(read_table(spark, tables_dir, "pages"), path)
+    return read_archive(spark, path).drop("payload")
