@@ -16,7 +16,7 @@ import hashlib
 import re
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from itertools import accumulate
 
 import pyarrow as pa
@@ -46,9 +46,12 @@ def _record(headers: dict[str, str | None], block: bytes) -> bytes:
     return packer.compress(data) + packer.flush()
 
 
-def page_record(name: str, date: str, url: str | None, payload: bytes, digest: str, first: str | None, first_url: str | None) -> bytes:
-    """The record of a page: a response, or a revisit of the record `first`."""
-    block = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
+def page_record(
+    name: str, date: str, url: str | None, digest: str, size: int, payload: bytes | None, first: str | None = None, first_url: str | None = None
+) -> bytes:
+    """The record of a page with `size` bytes of payload: a response with its payload, or
+    without one a revisit of the record `first`."""
+    block = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {size}\r\n\r\n".encode()
     headers = {
         "WARC-Type": "revisit" if first else "response",
         "WARC-Record-ID": f"<{name}>",
@@ -59,62 +62,108 @@ def page_record(name: str, date: str, url: str | None, payload: bytes, digest: s
     }
     if first:
         headers |= {"WARC-Profile": IDENTICAL, "WARC-Refers-To": f"<{first}>", "WARC-Refers-To-Target-URI": first_url}
-    data = _record(headers, block if first else block + payload)
+    data = _record(headers, block + (payload or b""))
     if data[-1]:  # Only records of 16 MB and more end in another byte than zero, which the writer relies on.
         note = {"WARC-Type": "metadata", "WARC-Record-ID": f"<{name}:size>", "WARC-Date": date, "WARC-Concurrent-To": f"<{name}>"}
-        data += _record(note | {"Content-Type": "application/warc-fields"}, f"size: {len(payload)}\r\n".encode())
+        data += _record(note | {"Content-Type": "application/warc-fields"}, f"size: {size}\r\n".encode())
     return data
 
 
+def _payload(record: bytes) -> bytes:
+    """The payload of a compressed response."""
+    data = zlib.decompressobj(31).decompress(record)
+    return data.split(b"\r\n\r\n", 2)[2][:-4]
+
+
+def _page_name(page: int | None, digest: str) -> str:
+    return f"urn:page:{'' if page is None else page}:{digest}"
+
+
+def _in_pieces(rows: Iterable[tuple], kinds: Mapping[str, pa.DataType], size: int) -> Iterator[pa.RecordBatch]:
+    """Batches of rows whose column number `size` adds up to about `PIECE` bytes."""
+
+    def pack(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], k) for i, k in enumerate(kinds.values())], names=list(kinds))
+
+    out, held = [], 0
+    for row in rows:
+        out.append(row)
+        held += row[size]
+        if held >= PIECE:
+            yield pack(out)
+            out, held = [], 0
+    yield pack(out)
+
+
 def _first_pages(pages: DataFrame, least_bytes: int) -> DataFrame:
     """(page_id, digest, first, first_url) of the pages whose payload a smaller page_id has."""
     payload = F.coalesce(F.col("html"), F.lit(""))
     light = pages.where("page_id is not null").where(F.octet_length(payload) >= least_bytes)
-    light = light.select("page_id", "url", F.sha1(payload).alias("digest")).checkpoint()
-    same = light.groupBy("digest").agg(F.min(F.struct("page_id", "url")).alias("own"), F.count("*").alias("n")).where("n > 1")
-    same = same.select("digest", "n", F.col("own.page_id").alias("first"), F.col("own.url").alias("first_url"))
-    found = look_up(light.select("page_id", "digest"), same, ["digest"], "n")
-    return found.where("first <> page_id").distinct()
+    light = light.select("page_id", "url", F.sha1(payload).alias("sha1")).checkpoint()
+    same = light.groupBy("sha1").agg(F.min(F.struct("page_id", "url")).alias("own"), F.count("*").alias("n")).where("n > 1")
+    same = same.select("sha1", "n", F.col("own.page_id").alias("first"), F.col("own.url").alias("first_url"))
+    found = look_up(light.select("page_id", "sha1"), same, ["sha1"], "n").where("first <> page_id").distinct()
+
+    @F.arrow_udf("string")
+    def base32(digests: pa.Array) -> pa.Array:
+        return pa.array([base64.b32encode(bytes.fromhex(x)).decode() for x in digests.to_pylist()], pa.string())
+
+    return found.select("page_id", base32("sha1").alias("digest"), "first", "first_url")
+
+
+def _responses(pages: DataFrame, date: str) -> DataFrame:
+    """(page_id, digest, url, size, packed, record): every page as a compressed response."""
+    kinds = {"page_id": pa.int64(), "digest": pa.string(), "url": pa.string(), "size": pa.int64(), "packed": pa.int64(), "record": pa.binary()}
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def rows() -> Iterator[tuple]:
+            for batch in batches:
+                for page, url, html in zip(*batch.columns, strict=True):
+                    page, url, payload = page.as_py(), url.as_py(), (html.as_py() or "").encode()
+                    digest = base32_sha1(payload)
+                    record = page_record(_page_name(page, digest), date, url, digest, len(payload), payload)
+                    yield page, digest, url, len(payload), len(record), record
+
+        yield from _in_pieces(rows(), kinds, 4)
+
+    plain = pages.select(F.col("page_id").cast("long"), "url", "html")
+    return plain.mapInArrow(run, "page_id long, digest string, url string, size long, packed long, record binary")
 
 
 def _compressed(pages: DataFrame, date: str, least_bytes: int) -> DataFrame:
     """(part, at, bytes, record): the records in order of page_id, with the compressed
     bytes before them in their part of the table."""
     key = [F.col("page_id").asc_nulls_first(), "digest"]
-    payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
-    rows = pages.select("page_id", F.sha1(payload).alias("digest"), F.lit(1).alias("kind"), "url", payload.alias("payload"))
-    # What a page refers to is sorted right before it, so pages are moved only once.
-    both = _first_pages(pages, least_bytes).withColumn("kind", F.lit(0)).unionByName(rows, allowMissingColumns=True)
+    # What a page refers to is sorted right before it, so records are moved only once, and compressed.
+    both = _first_pages(pages, least_bytes).withColumn("kind", F.lit(0)).unionByName(
+        _responses(pages, date).withColumn("kind", F.lit(1)), allowMissingColumns=True
+    )
     dealt = both.repartitionByRange(*key).sortWithinPartitions(*key, "kind", "url").withColumn("part", F.spark_partition_id())
+    kinds = {"part": pa.int32(), "at": pa.int64(), "bytes": pa.int64(), "record": pa.binary()}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        at, out, held = 0, [], 0
-        own, copies, refers = None, 0, (None, None)
-        for batch in batches:
-            columns = (batch[c] for c in ("page_id", "digest", "kind", "url", "payload", "first", "first_url", "part"))
-            for row in zip(*columns, strict=True):
-                page, sha1, kind, url, payload, first, first_url, part = (x.as_py() for x in row)
-                digest = base64.b32encode(bytes.fromhex(sha1)).decode()
-                if own != (page, sha1):
-                    own, copies, refers = (page, sha1), 0, (None, None)
-                if kind == 0:
-                    refers = f"urn:page:{first}:{digest}", first_url
-                    continue
-                name = f"urn:page:{'' if page is None else page}:{digest}"
-                record = page_record(f"{name}:{copies}" if copies else name, date, url, payload, digest, *refers)
-                if page is not None and refers[0] is None and len(payload) >= least_bytes:
-                    refers = name, url  # repeated rows revisit the first of them
-                copies += 1
-                out.append((part, at, len(record), record))
-                at, held = at + len(record), held + len(record)
-                if held >= PIECE:
-                    yield pack(out)
-                    out, held = [], 0
-        yield pack(out)
-
-    def pack(rows: list[tuple]) -> pa.RecordBatch:
-        kinds = {"part": pa.int32(), "at": pa.int64(), "bytes": pa.int64(), "record": pa.binary()}
-        return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], k) for i, k in enumerate(kinds.values())], names=list(kinds))
+        def rows() -> Iterator[tuple]:
+            at, own, copies, refers = 0, None, 0, (None, None)
+            for batch in batches:
+                columns = (batch[c] for c in ("page_id", "digest", "kind", "url", "size", "record", "first", "first_url", "part"))
+                for row in zip(*columns, strict=True):
+                    page, digest, kind, url, size, record, first, first_url, part = (x.as_py() for x in row)
+                    if own != (page, digest):
+                        own, copies, refers = (page, digest), 0, (None, None)
+                    if kind == 0:
+                        refers = _page_name(first, digest), first_url
+                        continue
+                    name = _page_name(page, digest)
+                    if refers[0] or copies:
+                        payload = None if refers[0] else _payload(record)
+                        record = page_record(f"{name}:{copies}" if copies else name, date, url, digest, size, payload, *refers)
+                    if page is not None and refers[0] is None and size >= least_bytes:
+                        refers = name, url  # repeated rows revisit the first of them
+                    copies += 1
+                    yield part, at, len(record), record
+                    at += len(record)
+
+        yield from _in_pieces(rows(), kinds, 2)
 
     return dealt.mapInArrow(run, "part int, at long, bytes long, record binary").checkpoint()
 
@@ -195,29 +244,24 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
             payload if kind == "response" else None, headers["WARC-Block-Digest"] == f"sha1:{base32_sha1(block)}",
         )
 
-    kinds = [pa.int64(), pa.string(), pa.string(), pa.int64(), pa.string(), pa.int64(), pa.binary(), pa.bool_()]
-    names = [c.split()[0] for c in schema.split(", ")]
+    types = [pa.int64(), pa.string(), pa.string(), pa.int64(), pa.string(), pa.int64(), pa.binary(), pa.bool_()]
+    kinds = dict(zip((c.split()[0] for c in schema.split(", ")), types, strict=True))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        out, held, cut = [], 0, b""
-        for batch in batches:
-            for piece in batch.column(0):
-                data = cut + VERSION.encode() + piece.as_py() if cut else piece.as_py()
-                if not data:
-                    continue  # what stands before a file's first record
-                row = parse(data)
-                cut = b"" if row else data
-                if row and row[2] in ("response", "revisit"):
-                    out.append(row)
-                    held += len(data)
-                if held >= PIECE:
-                    yield pack(out)
-                    out, held = [], 0
-        if cut:
-            raise ValueError("an archive file ends inside a record")
-        yield pack(out)
-
-    def pack(rows: list[tuple]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], k) for i, k in enumerate(kinds)], names=names)
+        def rows() -> Iterator[tuple]:
+            cut = b""
+            for batch in batches:
+                for piece in batch.column(0):
+                    data = cut + VERSION.encode() + piece.as_py() if cut else piece.as_py()
+                    if not data:
+                        continue  # what stands before a file's first record
+                    row = parse(data)
+                    cut = b"" if row else data
+                    if row and row[2] in ("response", "revisit"):
+                        yield *row, len(data)
+            if cut:
+                raise ValueError("an archive file ends inside a record")
+
+        yield from _in_pieces(rows(), kinds, len(kinds))
 
     return pieces.select(F.col("value").cast("binary")).mapInArrow(run, schema)
