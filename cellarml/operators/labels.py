@@ -41,18 +41,23 @@ def label_dictionary(df: DataFrame, label: str) -> DataFrame:
     )
 
 
-def fit_labels(df: DataFrame, label: str) -> list[str]:
-    """Learn the dictionary from training rows; returns class values as text in
-    index order.  A label with more than MAX_CLASSES values is refused before
-    they are gathered."""
+def class_sizes(df: DataFrame, label: str) -> dict[str, int]:
+    """Rows of each class, by its value as text, in index order.  A label with more
+    than MAX_CLASSES values is refused before they are gathered."""
     text = F.col("class_value").cast("string")
     ordered = _class_counts(df, label).orderBy(F.col("n_rows").desc(), text)
-    labels = [r[0] for r in ordered.select(text).limit(MAX_CLASSES + 1).collect()]
-    if len(labels) > MAX_CLASSES:
+    sizes = {r[0]: r[1] for r in ordered.select(text, "n_rows").limit(MAX_CLASSES + 1).collect()}
+    if len(sizes) > MAX_CLASSES:
         raise ValueError(f"label column {label!r} has more than {MAX_CLASSES} classes")
-    if not labels:
+    if not sizes:
         raise ValueError(f"no non-null value in label column {label!r}")
-    return labels
+    return sizes
+
+
+def fit_labels(df: DataFrame, label: str) -> list[str]:
+    """Learn the dictionary from training rows; returns class values as text in
+    index order."""
+    return list(class_sizes(df, label))
 
 
 def label_indexer(labels: list[str], label: str, output: str, on_invalid: str = "error") -> StringIndexerModel:

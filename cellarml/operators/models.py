@@ -23,6 +23,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+from pyspark import SparkContext
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import (
     GBTClassificationModel,
@@ -35,12 +36,12 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.feature import IndexToString, SQLTransformer, StringIndexerModel, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellarml.functions.columns import all_present, col_of
-from cellarml.operators.labels import fit_labels, label_indexer
+from cellarml.operators.labels import class_sizes, label_indexer
 
 FAMILIES = ("logistic", "forest", "boosted")
 # A single boosted-tree model for two-class labels (no one-vs-rest wrapper).
@@ -161,18 +162,24 @@ def _finish_stage(label_type: str) -> SQLTransformer:
     )
 
 
-def spread(df: DataFrame, partitions: int) -> DataFrame:
-    """Give an iterative fit at least so many partitions.
+ROWS_PER_PARTITION = 500_000
+# One-vs-rest classes are fitted side by side while their copies of the rows stay below this.
+ROWS_AT_ONCE = 20_000_000
 
-    MLlib runs one task per input partition on every pass; a small table read
-    from one file is a single partition and would keep one core busy.  Inputs
-    that already have enough partitions (any large table) are left as they
-    are, so this never adds a shuffle at scale.  Counting partitions plans the
-    input; when the input itself ends in a shuffle, adaptive execution runs
-    that stage once to size it, a single pass next to the fit's many."""
-    if df.rdd.getNumPartitions() < partitions:
-        return df.repartition(partitions)
-    return df
+
+def arrange(rows: DataFrame, n_rows: int, least: int = 8) -> DataFrame:
+    """Deal `rows` into partitions that depend on their values only, sorted within.
+
+    Tree learners draw samples by partition and position, so a fit would otherwise change
+    with the files or the cluster its rows come from.  Equal rows are counted before
+    they move and then dealt in lots, so that many copies of one row are spread too.
+    ``n_rows`` is the table's size; it gets ``least`` partitions at least."""
+    columns = [col_of(c) for c in rows.columns]
+    copies = F.explode(F.sequence(F.lit(1).cast("long"), F.col("__copies"))).alias("__copy")
+    each = rows.groupBy(*columns).agg(F.count(F.lit(1)).alias("__copies")).select(*columns, copies)
+    lot = F.floor(F.col("__copy") / 1_000)
+    partitions = max(least, -(-n_rows // ROWS_PER_PARTITION))
+    return each.repartition(partitions, *columns, lot).sortWithinPartitions(*columns).select(*columns)
 
 
 def train(
@@ -183,7 +190,7 @@ def train(
     params: Mapping[str, float] | None = None,
     labels: list[str] | None = None,
     parallelism: int | None = None,
-    min_partitions: int | None = 8,
+    arranged: bool = False,
     on_invalid: str = "error",
 ) -> PipelineModel:
     """Fit one model.
@@ -195,28 +202,31 @@ def train(
 
     ``labels`` is the dictionary as text in index order; it is learned from
     ``df`` when not given.  ``parallelism`` is how many one-vs-rest classes
-    are fitted at once (default: all of them, up to 16).  An input with fewer
-    than ``min_partitions`` partitions is dealt into that many, whatever the
-    cluster's size, so that a fit does not change with it; None keeps the
-    input's partitioning, for callers that run many small fits side by side.
+    are fitted at once (default: all of them for a small table, fewer for a large one).
+    The same rows give the same model however they are partitioned: they are brought
+    into the order of :func:`arrange` first, unless they are ``arranged`` already.
     """
     features = list(features)
+    n_rows = 0
     if labels is None:
-        labels = fit_labels(df, label)
+        sizes = class_sizes(df, label)
+        labels, n_rows = list(sizes), sum(sizes.values())
+    elif not arranged or parallelism is None:
+        n_rows = df.count()
     if parallelism is None:
-        parallelism = min(len(labels), 16)
+        parallelism = max(1, min(len(labels), ROWS_AT_ONCE // max(n_rows, 1)))
     if on_invalid not in ("error", "skip"):
         raise ValueError("on_invalid must be 'error' or 'skip'")
     label_type = df.schema[label].dataType.simpleString()
     indexer = label_indexer(labels, label, LABEL_INDEX, on_invalid=on_invalid)
     feature_cols = [_feature_col(f) for f in features]
     rows = df.select(col_of(label), *[col_of(f).cast("double").alias(c) for f, c in zip(features, feature_cols)])
+    if not arranged:
+        rows = arrange(rows, n_rows)
     fit_assembler = VectorAssembler(inputCols=feature_cols, outputCol=VECTOR, handleInvalid=on_invalid)
     table = fit_assembler.transform(indexer.transform(rows))
     table = table.select(VECTOR, LABEL_INDEX)
-    classifier = make_classifier(family, params, parallelism).fit(
-        spread(table, min_partitions) if min_partitions else table
-    )
+    classifier = make_classifier(family, params, parallelism).fit(table)
     # Scoring keeps every row: invalid features become zeros in the vector
     # and the prediction is nulled afterwards.
     prepare = _prepare_stage(features)
@@ -278,12 +288,56 @@ def classifier_stage(model: PipelineModel):
     return model.stages[3]
 
 
+def first_rounds(model: GBTClassificationModel, rounds: int) -> GBTClassificationModel:
+    """A boosted model as it was after its first ``rounds`` rounds, which is what a fit of so
+    many rounds gives."""
+    if rounds >= model.getNumTrees:
+        return model
+    context = SparkContext.getOrCreate()
+    trees = context._gateway.new_array(context._jvm.org.apache.spark.ml.regression.DecisionTreeRegressionModel, rounds)
+    weights = context._gateway.new_array(context._jvm.double, rounds)
+    for i, (tree, weight) in enumerate(zip(model._java_obj.trees(), model.treeWeights[:rounds], strict=False)):
+        trees[i], weights[i] = tree, float(weight)
+    shorter = context._jvm.org.apache.spark.ml.classification.GBTClassificationModel(model.uid, trees, weights)
+    return GBTClassificationModel(shorter).setFeaturesCol(model.getFeaturesCol())
+
+
+def _one_vs_rest(binary: Sequence[GBTClassificationModel], df: DataFrame) -> DataFrame:
+    """Append every class's margin and the class with the largest, the first of equal ones.
+    These are plain columns: unlike MLlib's one-vs-rest scorer they cache nothing, and
+    so they work on streams too."""
+    names = [f"__margin_{i}" for i in range(len(binary))]
+    for name, model in zip(names, binary, strict=True):
+        own = model.copy().setRawPredictionCol(name).setPredictionCol("").setProbabilityCol("")
+        df = own.transform(df)
+    margins = F.array(*[vector_to_array(F.col(n))[1] for n in names])
+    best = F.array_position("__margins", F.array_max("__margins")) - 1
+    found = df.withColumn("__margins", margins).withColumn(PREDICTION_INDEX, best.cast("double"))
+    return found.withColumn(RAW, array_to_vector("__margins")).drop("__margins", *names)
+
+
+def _apply(model: PipelineModel, df: DataFrame, rounds: int | None) -> DataFrame:
+    *before, classifier, decoder, finish = model.stages
+    for stage in before:
+        df = stage.transform(df)
+    shorten = lambda m: first_rounds(m, rounds) if rounds else m
+    if isinstance(classifier, OneVsRestModel):
+        df = _one_vs_rest([shorten(m) for m in classifier.models], df)
+    elif rounds:
+        shorter = shorten(classifier).copy().setRawPredictionCol(RAW).setProbabilityCol(PROBABILITY)
+        df = shorter.setPredictionCol(PREDICTION_INDEX).transform(df)
+    else:
+        df = classifier.transform(df)
+    return finish.transform(decoder.transform(df))
+
+
 def score(
     model: PipelineModel,
     df: DataFrame,
     prediction: str | None = None,
     valid: str | None = None,
     scores: str | None = None,
+    rounds: int | None = None,
 ) -> DataFrame:
     """Append the predicted class value (original type, null when a feature
     is null or NaN) to every input row; no row is dropped or duplicated.
@@ -291,11 +345,14 @@ def score(
     ``valid`` names an optional flag column for rows with all features
     present; ``scores`` names an optional array column with the classifier's
     per-class scores (probabilities for logistic and forest, raw one-vs-rest
-    margins for boosted), indexed by dictionary index.
+    margins for boosted), indexed by dictionary index.  ``rounds`` scores with
+    the first boosting rounds only.
     """
     info = describe(model)
     prediction = prediction or f"predicted_{info.label}"
-    out = model.transform(df)
+    if rounds and not info.family.startswith("boosted"):
+        raise ValueError("only boosted models have rounds")
+    out = _apply(model, df, rounds)
     keep = [col_of(c) for c in df.columns]
     extra = [F.col(PREDICTED).alias(prediction)]
     if valid:

@@ -11,11 +11,18 @@ Each (candidate, fold) fit is an ordinary distributed MLlib fit; like MLlib's
 ``CrossValidator``, several fits are submitted concurrently from a thread
 pool so that small fits keep the cluster busy.  The training table is
 persisted once for the whole search and released at the end.
+
+Candidates that differ only in their number of boosting rounds share one fit: the
+longest is fitted, and its first rounds are scored as the shorter ones.  A search can keep
+a ledger of its fold scores in a shared folder; started again, it fits only what
+is missing there.
 """
 
 from __future__ import annotations
 
 import itertools
+import json
+import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -36,7 +43,7 @@ MAX_GRID_ROWS = 10_000
 SCORES = "candidate_id int, fold int, n_rows long, weighted_f1 double"
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Candidate:
     family: str
     candidate_id: int
@@ -81,6 +88,34 @@ def grid_table(spark: SparkSession, candidates: Sequence[Candidate]) -> DataFram
     )
 
 
+def shared_fits(family: str, candidates: Sequence[Candidate]) -> list[list[Candidate]]:
+    """Candidates that one fit can serve, the one with most rounds last."""
+    groups: dict[tuple, list[Candidate]] = {}
+    for c in candidates:
+        staged = family in ("boosted", models.BINARY_BOOSTED)
+        key = tuple(sorted((k, v) for k, v in c.params.items() if not (staged and k == "max_iter")))
+        groups.setdefault(key, []).append(c)
+    return [sorted(g, key=lambda c: _rounds(family, c)) for g in groups.values()]
+
+
+def _rounds(family: str, candidate: Candidate) -> int:
+    return int(candidate.params.get("max_iter", models.DEFAULT_PARAMS[family].get("max_iter", 0)))
+
+
+LEDGER = "params string, fold int, n_rows long, weighted_f1 double"
+
+
+def _ledger_key(family: str, candidate: Candidate) -> str:
+    return json.dumps([family, sorted(candidate.params.items())])
+
+
+def _finished(spark: SparkSession, ledger: str) -> dict[tuple[str, int], tuple[int, float]]:
+    """Scores kept in the ledger; it is begun if it does not exist."""
+    spark.createDataFrame([], LEDGER).write.mode("ignore").json(f"{ledger}/begun")
+    rows = spark.read.schema(LEDGER).json(f"{ledger}/*").collect()
+    return {(r["params"], r["fold"]): (r["n_rows"], r["weighted_f1"]) for r in rows}
+
+
 def fold_scores(
     rows: DataFrame,
     label: str,
@@ -91,6 +126,7 @@ def fold_scores(
     n_folds: int,
     parallelism: int = 4,
     inner_parallelism: int = 1,
+    ledger: str | None = None,
 ) -> list[tuple[int, int, int, float]]:
     """(candidate_id, fold, n_rows, weighted_f1) for every candidate and fold:
     fit on the other folds, score the fold.
@@ -98,33 +134,42 @@ def fold_scores(
     ``parallelism`` fits run side by side, each fitting up to
     ``inner_parallelism`` one-vs-rest classes at once.  Every running binary fit
     caches its own copy of the training rows, so raise these for small tables
-    only."""
-    table = rows.select(label, fold_col, *features).persist()
+    only.  ``ledger`` names a folder for finished scores of this table, label and
+    these folds, which a later call with the same folder does not fit again."""
+    spark = rows.sparkSession
+    known = _finished(spark, ledger) if ledger else {}
+    table = rows.select(label, fold_col, *features)
+    fold_sizes = {r[0]: int(r[1]) for r in table.groupBy(fold_col).count().collect()}
+    table = models.arrange(table, sum(fold_sizes.values()), least=1).persist()
     try:
         labels = fit_labels(table, label)
-        fold_sizes = {r[0]: int(r[1]) for r in table.groupBy(fold_col).count().collect()}
 
         def run(task):
-            candidate, fold = task
-            train = table.where(F.col(fold_col) != fold)
-            test = table.where(F.col(fold_col) == fold)
-            model = models.train(
-                train,
-                label,
-                features,
-                family,
-                candidate.params,
-                labels=labels,
-                parallelism=inner_parallelism,
-                min_partitions=None,
-            )
-            scored = models.score(model, test, prediction="__cv_predicted")
-            f1 = metrics.weighted_f1_value(scored, label, "__cv_predicted")
-            return candidate.candidate_id, fold, fold_sizes.get(fold, 0), f1
-
-        tasks = [(c, f) for c in candidates for f in range(n_folds) if fold_sizes.get(f, 0) > 0]
+            group, fold = task
+            found = {c: known[key] for c in group if (key := (_ledger_key(family, c), fold)) in known}
+            if missing := [c for c in group if c not in found]:
+                model = models.train(
+                    table.where(F.col(fold_col) != fold),
+                    label,
+                    features,
+                    family,
+                    missing[-1].params,
+                    labels=labels,
+                    parallelism=inner_parallelism,
+                    arranged=True,
+                )
+                for c in missing:
+                    rounds = _rounds(family, c) if c is not missing[-1] else None
+                    scored = models.score(model, table.where(F.col(fold_col) == fold), prediction="__cv_predicted", rounds=rounds)
+                    found[c] = fold_sizes[fold], metrics.weighted_f1_value(scored, label, "__cv_predicted")
+                if ledger:
+                    kept = [(_ledger_key(family, c), fold, *found[c]) for c in missing]
+                    spark.createDataFrame(kept, LEDGER).coalesce(1).write.json(f"{ledger}/{uuid.uuid4().hex}")
+            return [(c.candidate_id, fold, *found[c]) for c in group]
+
+        tasks = [(g, f) for g in shared_fits(family, candidates) for f in range(n_folds) if fold_sizes.get(f, 0) > 0]
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            return list(pool.map(run, tasks))
+            return sorted(score for scores in pool.map(run, tasks) for score in scores)
     finally:
         table.unpersist()
 
@@ -154,13 +199,15 @@ def tune(
     n_folds: int,
     model_dir: str,
     parallelism: int = 4,
+    ledger: str | None = None,
 ) -> DataFrame:
     """Cross-validate the candidates (all of one family) on any labelled table,
     refit the best on all rows and save it, replacing any model at ``model_dir``.
-    Returns the summary of :func:`summarise`."""
+    Returns the summary of :func:`summarise`.  With a ``ledger``, a search that was
+    stopped goes on where it was (see :func:`fold_scores`)."""
     spark = rows.sparkSession
     family = candidates[0].family
-    scores = fold_scores(rows, label, features, family, candidates, fold_col, n_folds, parallelism)
+    scores = fold_scores(rows, label, features, family, candidates, fold_col, n_folds, parallelism, ledger=ledger)
     summary = summarise(spark, spark.createDataFrame(scores, SCORES), grid_table(spark, candidates))
     ranked = sorted(summary.collect(), key=lambda r: r["rank"])
     best = next(c for c in candidates if c.candidate_id == ranked[0]["candidate_id"])

@@ -128,3 +128,28 @@ def test_names_with_dots_and_spaces(spark):
     scored = models.score(model, df)
     assert "predicted_the label" in scored.columns
     assert scored.where(F.col("`predicted_the label`") == F.col("`the label`")).count() >= 80
+
+
+def test_partitioning_does_not_change_a_fit(train_df, score_df):
+    many = train_df.union(train_df.limit(1).crossJoin(train_df.sparkSession.range(3000)).drop("id").select(F.lit(0).alias("id"), "*"))
+    found = []
+    for rows in (many.coalesce(1), many.repartition(7), many.repartition(40, "target")):
+        model = models.train(rows, "target", FEATURES, "forest", {"num_trees": 5, "max_depth": 3})
+        found.append(models.classifier_stage(model).toDebugString.split("\n", 1)[1])
+    assert found[0] == found[1] == found[2]
+
+
+def test_boosted_models_score_streams(spark, fitted, score_df, scratch):
+    score_df.write.parquet(f"{scratch}/rows")
+    stream = spark.readStream.schema(score_df.schema).parquet(f"{scratch}/rows")
+    scored = models.score(fitted["boosted"], stream).groupBy("predicted_target").count()
+    query = scored.writeStream.outputMode("complete").format("memory").queryName("graded").trigger(availableNow=True)
+    query.option("checkpointLocation", f"{scratch}/progress").start().awaitTermination()
+    batch = models.score(fitted["boosted"], score_df).groupBy("predicted_target").count()
+    assert sorted(spark.table("graded").collect()) == sorted(batch.collect())
+
+
+def test_margins_as_columns_equal_the_stock_scorer(fitted, score_df):
+    stock = fitted["boosted"].transform(score_df).select("id", F.col(models.PREDICTED).alias("stock"))
+    both = models.score(fitted["boosted"], score_df, prediction="own").join(stock, "id")
+    assert both.count() == score_df.count() and both.where("own <> stock").count() == 0

@@ -87,3 +87,41 @@ def test_any_table_and_family_can_be_tuned(spark, scratch):
     assert [r["rank"] for r in found] == [1, 2] and found[0]["mean_f1"] >= found[1]["mean_f1"] > 0.5
     saved = models.load_model(f"{scratch}/forest")
     assert models.classifier_stage(saved).getNumTrees == found[0]["num_trees"]
+
+
+@pytest.fixture
+def graded(spark):
+    rng = random.Random(5)
+    rows = [(i, y + rng.gauss(0, 0.8), rng.random(), y) for i, y in enumerate((1, 2, 3) * 60)]
+    return spark.createDataFrame(rows, "id long, x double, z double, kind int").withColumn("fold", key_fold("id", 2))
+
+
+def test_stages_of_a_long_fit_equal_separate_fits(graded):
+    candidates = tuning.combine("boosted", {"max_depth": [2], "max_iter": [2, 4, 6], "step_size": [0.3]})
+    assert [[c.params["max_iter"] for c in g] for g in tuning.shared_fits("boosted", candidates)] == [[2, 4, 6]]
+    together = tuning.fold_scores(graded, "kind", ["x", "z"], "boosted", candidates, "fold", 2)
+    apart = [s for c in candidates for s in tuning.fold_scores(graded, "kind", ["x", "z"], "boosted", [c], "fold", 2)]
+    assert together == sorted(apart) and len({f1 for *_, f1 in together}) > 2
+
+
+def test_a_stopped_search_repeats_no_finished_fit(graded, scratch, monkeypatch):
+    from cellarml.operators import models
+
+    candidates = tuning.combine("forest", {"num_trees": [1, 2, 3], "max_depth": [2]})
+    train, fits = models.train, []
+
+    def stopping(*args, **kwargs):
+        if len(fits) == 4:
+            raise RuntimeError("stopped for the test")
+        fits.append(args)
+        return train(*args, **kwargs)
+
+    search = lambda: tuning.fold_scores(graded, "kind", ["x", "z"], "forest", candidates, "fold", 2, parallelism=1, ledger=f"{scratch}/ledger")
+    monkeypatch.setattr(models, "train", stopping)
+    with pytest.raises(RuntimeError):
+        search()
+    monkeypatch.setattr(models, "train", lambda *args, **kwargs: fits.append(args) or train(*args, **kwargs))
+    scores = search()
+    assert len(fits) == 6 == len(scores)
+    assert search() == scores and len(fits) == 6
+    assert scores == tuning.fold_scores(graded, "kind", ["x", "z"], "forest", candidates, "fold", 2)
