@@ -1,11 +1,9 @@
 """Identify languages by cross-parsing.
 
 A suffix automaton of a language's sample recognises every piece of text that
-occurs in it.  Each word of a text is cut, from the left, into the longest pieces
-found in a language's sample; the language that needs the fewest pieces wins.
-
-The sample is a list of distinct words, each given to one language, not running
-text, and no piece goes on across a blank: the order of words does not count.
+occurs in it.  A text is cut, from the left, into the longest phrases found in a
+language's sample, across blanks; the language that needs the fewest phrases for the
+text's length wins.
 """
 
 from __future__ import annotations
@@ -16,15 +14,21 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellarml.llm.samples import labelled_sample
-from cellarml.llm.tokens import WORD, text_runs
+from cellarml.llm.samples import SharedModel, fit_in_task, labelled_sample
+from cellarml.llm.tokens import mix
 
 UNDETERMINED = "und"
-LONGEST_WORD = 48
+BLANK = 32
+STRETCH = 1_024  # bytes of a text that are parsed in one go; its stretches are parsed side by side
+SLICE = 1 << 22
+_NEW = 1 << 30
+# ASCII letters and all bytes beyond ASCII tell languages apart; the rest reads as blank.
+_READ = np.full(256, BLANK, np.uint8)
+_READ[[*range(97, 123), *range(128, 256)]] = [*range(97, 123), *range(128, 256)]
+_READ[65:91] = range(97, 123)
 
 
 def suffix_automaton(text: bytes, codes: np.ndarray, width: int) -> np.ndarray:
@@ -73,6 +77,18 @@ class LanguageModel:
     codes: np.ndarray
     tables: list[np.ndarray]
 
+    def __post_init__(self) -> None:
+        """Join the automata to one table.  Where a phrase cannot go on, it leads to the state
+        after the next phrase's first character and marks a new phrase."""
+        self.roots = np.cumsum([0, *(len(t) for t in self.tables)])[:-1].astype(np.int32)
+        joined = []
+        for root, table in zip(self.roots, self.tables, strict=True):
+            first = np.where(table[0] < 0, root, table[0] + root) | _NEW
+            own = np.where(table < 0, first, table + root)
+            own[0] = first
+            joined.append(own.astype(np.int32))
+        self.steps = np.concatenate(joined).ravel() if joined else np.zeros(0, np.int32)
+
     def __getstate__(self) -> tuple:
         """Few transitions exist, so only those are sent to the tasks."""
         steps = [(t.shape, np.flatnonzero(t >= 0), t[t >= 0]) for t in self.tables]
@@ -83,123 +99,99 @@ class LanguageModel:
         self.tables = [np.full(shape, -1, np.int32) for shape, _, _ in steps]
         for table, (_, at, to) in zip(self.tables, steps, strict=True):
             table.ravel()[at] = to
-
-    def phrases(self, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        """Pieces that each word needs in each language, (words, languages).
-
-        All words are read side by side, a character at a time; the blank
-        before a word is read too, so beginnings of words count as such."""
-        order = np.argsort(start - end, kind="stable")
-        start, length = start[order], (end - start)[order]
-        out = np.zeros((len(start), len(self.tables)), np.float32)
-        for k, table in enumerate(self.tables):
-            flat, width = table.ravel(), table.shape[1]
-            blank = int(table[0, self.codes[32]])
-            state = np.full(len(start), max(blank, 0), np.int32)
-            count = np.ones(len(start), np.float32)
-            for i in range(int(length[0]) if len(length) else 0):
-                n = int(np.searchsorted(-length, -i, "left"))  # words longer than i come first
-                code = self.codes[data[start[:n] + i]]
-                step = flat[state[:n] * width + code]
-                stuck = np.flatnonzero(step < 0)
-                count[stuck] += 1
-                fresh = flat[code[stuck]]  # a new piece starts with this character
-                count[stuck[fresh < 0]] += 1  # which the language never uses
-                step[stuck] = np.maximum(fresh, 0)
-                state[:n] = step
-            out[order, k] = count
+        self.__post_init__()
+        self.tables = []  # the joined table is enough to parse
+
+    def phrases(self, texts: pa.Array) -> np.ndarray:
+        """Phrases that each text needs in each language, (texts, languages).  Stretches of
+        `STRETCH` bytes are parsed apart, all side by side, a character at a time."""
+        texts = texts.cast(pa.large_string())
+        offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
+        data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
+        out = np.zeros((len(texts), len(self.roots)))
+        width, k = self.codes.max() + 1 if len(self.codes) else 1, len(self.roots)
+        parts = -(-np.diff(offsets) // STRETCH)
+        doc = np.repeat(np.arange(len(texts)), parts)
+        nth = np.arange(len(doc)) - np.repeat(np.cumsum(parts) - parts, parts)
+        begin = offsets[doc] + nth * STRETCH
+        length = np.minimum(offsets[doc + 1] - begin, STRETCH) if len(doc) else np.zeros(0, int)
+        for a in range(0, len(doc), SLICE // STRETCH):
+            own = slice(a, a + SLICE // STRETCH)
+            order = np.argsort(-length[own], kind="stable")
+            start, size = begin[own][order], length[own][order]
+            state = np.tile(self.roots, (len(start), 1))
+            count = np.zeros((len(start), k), np.int32)
+            active = np.searchsorted(-size, -np.arange(int(size[0])), "left")  # stretches longer than i come first
+            for i, n in enumerate(active.tolist()):
+                code = self.codes[_READ[data[start[:n] + i]]]
+                step = self.steps[state[:n] * width + code[:, None]]
+                count[:n] += step >> 30
+                state[:n] = step & (_NEW - 1)
+            for language in range(k):
+                out[:, language] += np.bincount(doc[own][order], count[:, language], len(texts))
         return out
 
-    def parse(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Pieces per text and language, and bytes parsed per text."""
-        total = np.zeros((len(texts), len(self.tables)))
-        size = np.zeros(len(texts))
-        for runs in text_runs(texts):
-            words = np.flatnonzero((runs.kind == WORD) & _is_no_number(runs))
-            if not len(words):
-                continue
-            doc, start, end = (x[words] for x in (runs.doc, runs.start, runs.end))
-            long = end - start > LONGEST_WORD
-            if long.any():  # read in parts, so that one endless word does not hold up the rest
-                parts = np.where(long, -((start - end) // LONGEST_WORD), 1)
-                which = np.repeat(np.arange(len(doc)), parts)
-                nth = np.arange(len(which)) - np.repeat(np.cumsum(parts) - parts, parts)
-                doc, start, end = doc[which], start[which] + nth * LONGEST_WORD, end[which]
-                end = np.minimum(end, start + LONGEST_WORD)
-                keys = np.arange(len(doc), dtype=np.uint64)
-            else:
-                keys = runs.hashes()[words]
-            _, first, same = np.unique(keys, return_index=True, return_inverse=True)
-            pieces = self.phrases(runs.data, start[first], end[first])[same]
-            for k in range(len(self.tables)):
-                total[runs.first : runs.first + runs.n, k] += np.bincount(doc, pieces[:, k], runs.n)
-            size[runs.first : runs.first + runs.n] += np.bincount(doc, end - start, runs.n)
-        return total, size
-
     def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
-        """The language of each (lower-case) text and its share of belief, where
-        every piece more than the best language's halves a language's belief.
-        Texts without a letter of any script have none."""
-        total, size = self.parse(texts)
-        size[~pc.match_substring_regex(texts, r"\p{L}").fill_null(False).to_numpy(zero_copy_only=False)] = 0
-        if not self.tables:
+        """The language of each text and its share of belief, where every phrase more
+        than the best language's halves a language's belief.  Texts without a letter
+        of any script have none."""
+        if not self.languages:
             return [UNDETERMINED] * len(texts), np.zeros(len(texts))
+        total = self.phrases(texts)
+        lettered = pc.match_substring_regex(texts, r"\p{L}").fill_null(False).to_numpy(zero_copy_only=False)
         belief = np.exp2(total.min(1, keepdims=True) - total)
         best = total.argmin(1)
-        score = np.where(size > 0, belief[np.arange(len(best)), best] / belief.sum(1), 0.0)
-        return [self.languages[b] if s else UNDETERMINED for b, s in zip(best.tolist(), size.tolist(), strict=True)], score
-
-
-def _is_no_number(runs) -> np.ndarray:
-    """Whether each run has a byte other than an ASCII digit."""
-    other = np.concatenate([[0], np.cumsum((runs.data < 48) | (runs.data > 57))])
-    return other[runs.end] > other[runs.start]
+        score = np.where(lettered, belief[np.arange(len(best)), best] / belief.sum(1), 0.0)
+        return [self.languages[b] if s else UNDETERMINED for b, s in zip(best.tolist(), lettered.tolist(), strict=True)], score
 
 
 def fit_languages(sample: pa.Table, bytes_per_language: int = 60_000) -> LanguageModel:
-    """Build the automata from a labelled sample (text, label) of lower-case texts.
-
-    Each language takes the distinct words of its documents, by falling number
-    of documents, up to `bytes_per_language`.  A word stands for the language
-    in whose documents it is most frequent, as labels are not always right."""
-    texts, labels = sample["text"].combine_chunks(), np.array(sample["label"].to_pylist(), object)
-    if isinstance(texts, pa.ChunkedArray):
-        texts = pa.concat_arrays(texts.chunks)
+    """Build the automata from a labelled sample (text, label).
+
+    A language's documents give a piece of running text each, from a place drawn by
+    a hash and all of equal length, up to `bytes_per_language` together.  With
+    many documents, some wrong labels do little harm."""
+    texts = [(x or "").encode() for x in sample["text"].to_pylist()]
+    labels = np.array(sample["label"].to_pylist(), object)
     languages = sorted(set(labels.tolist()))
-    seen: dict[bytes, np.ndarray] = {}
-    of = np.array([languages.index(x) for x in labels], int)
-    share = 1 / np.maximum(1, np.bincount(of, minlength=len(languages)))
-    for runs in text_runs(texts):
-        keep = (runs.kind == WORD) & _is_no_number(runs)
-        doc, start, end = runs.doc[keep], runs.start[keep], runs.end[keep]
-        _, first = np.unique(runs.hashes()[keep] ^ (doc.astype(np.uint64) << np.uint64(40)), return_index=True)
-        data = runs.data.tobytes()
-        for i in first.tolist():
-            word = data[start[i] : min(end[i], start[i] + LONGEST_WORD)]
-            seen.setdefault(word, np.zeros(len(languages)))[of[runs.first + doc[i]]] += 1
-    rates = {w: c * share for w, c in seen.items()}
     pools = []
-    for k in range(len(languages)):
-        own = sorted((w for w, r in rates.items() if r.argmax() == k), key=lambda w: (-rates[w][k], w))
-        ends = np.cumsum([len(w) + 1 for w in own])
-        pools.append(b" " + b" ".join(own[: int(np.searchsorted(ends, bytes_per_language, "right"))]) + b" ")
+    for language in languages:
+        own = [texts[i] for i in np.flatnonzero(labels == language)]
+        left, pieces = bytes_per_language, []
+        # Short texts leave more room for the others.
+        for i, text in enumerate(sorted(own, key=len)):
+            size = min(len(text), left // (len(own) - i))
+            draw = int(mix(np.array([len(text) * 31 + i], np.uint64))[0])
+            start = draw % (len(text) - size + 1)
+            pieces.append(_READ[np.frombuffer(text, np.uint8)[start : start + size]].tobytes())
+            left -= size
+        pools.append(pieces)
+    used = sorted({BLANK, *(c for pieces in pools for piece in pieces for c in set(piece))})
     codes = np.zeros(256, np.int64)
-    used = sorted(set(b"".join(pools)))
     codes[used] = np.arange(1, len(used) + 1)
-    return LanguageModel(languages, codes, [suffix_automaton(p, codes, len(used) + 1) for p in pools])
+    # No phrase may cross from one piece to the next, nor hold an unseen character.
+    tables = [suffix_automaton(b"\0".join(p), codes, len(used) + 1) for p in pools]
+    for table in tables:
+        table[:, 0] = -1
+    return LanguageModel(languages, codes, tables)
 
 
 def learn_languages(
-    documents: DataFrame, labels: DataFrame, documents_per_language: int = 400, max_chars: int = 20_000
-) -> Broadcast:
+    documents: DataFrame,
+    labels: DataFrame,
+    documents_per_language: int = 400,
+    max_chars: int = 20_000,
+    bytes_per_language: int = 60_000,
+) -> SharedModel:
     """Automata of about `documents_per_language` documents of each language in
-    `labels` (doc_id, label), none longer than `max_chars`, for all tasks."""
+    `labels` (doc_id, label), none longer than `max_chars`, for all tasks.  Together they
+    give up to `bytes_per_language` bytes of a language."""
     lowered = documents.select("doc_id", F.lower("text").alias("text"))
-    model = fit_languages(labelled_sample(lowered, labels, documents_per_language, max_chars))
-    return documents.sparkSession.sparkContext.broadcast(model)
+    sample = labelled_sample(lowered, labels, documents_per_language, max_chars)
+    return fit_in_task(sample, lambda rows: fit_languages(rows, bytes_per_language))
 
 
-def identify_languages(documents: DataFrame, model: Broadcast) -> DataFrame:
+def identify_languages(documents: DataFrame, model: SharedModel) -> DataFrame:
     """One row per document: doc_id, lang_pred and score (0 to 1).
 
     Texts that are null or have no letter are 'und' with score 0, and so is
@@ -220,8 +212,11 @@ def identify_languages(documents: DataFrame, model: Broadcast) -> DataFrame:
     return lowered.mapInArrow(run, f"doc_id {kind}, lang_pred string, score double")
 
 
-def label_languages(documents: DataFrame, model: Broadcast) -> DataFrame:
-    """The documents that have a language, with it in their column `lang`."""
+def label_languages(documents: DataFrame, model: SharedModel) -> DataFrame:
+    """The documents that have a language, with it in their column `lang`.
+
+    Null and empty texts and those without a letter go, whatever `lang` said.  Repeated
+    rows are labelled alike; an empty table stays empty."""
 
     @F.arrow_udf("string")
     def language(texts: pa.Array) -> pa.Array:

@@ -13,11 +13,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellarml.llm.samples import labelled_sample
+from cellarml.llm.samples import SharedModel, fit_in_task, label_shares, labelled_sample
 from cellarml.llm.tokens import WORD, Runs, text_runs
 
 REPEATED = np.uint64(1)
@@ -126,16 +125,21 @@ def learn_quality(
     examples_per_label: int = 3_000,
     max_chars: int = 20_000,
     neighbours: int = 15,
-) -> Broadcast:
+    terms: int = 2048,
+    dimensions: int = 64,
+) -> SharedModel:
     """The votes of about `examples_per_label` documents of each label in
-    `labels` (doc_id, label 0 or 1), none longer than `max_chars`, for all tasks."""
+    `labels` (doc_id, label 0 or 1), none longer than `max_chars`, for all tasks.
+
+    The `terms` terms found in most of these examples span the space, which has
+    `dimensions` axes; other terms of a text do not count."""
     lowered = documents.select("doc_id", F.lower("text").alias("text"))
-    shares = {str(r["label"]): float(r["count"]) for r in labels.where("label is not null").groupBy("label").count().collect()}
+    shares = label_shares(labels)
     sample = labelled_sample(lowered, labels, examples_per_label, max_chars)
-    return documents.sparkSession.sparkContext.broadcast(fit_votes(sample, shares, neighbours=neighbours))
+    return fit_in_task(sample, lambda rows: fit_votes(rows, shares, terms, dimensions, neighbours))
 
 
-def score_quality(documents: DataFrame, votes: Broadcast, threshold: float = 0.3) -> DataFrame:
+def score_quality(documents: DataFrame, votes: SharedModel, threshold: float = 0.3) -> DataFrame:
     """One row per document: doc_id, score (0 to 1) and predicted (1 from
     `threshold` on).
 
@@ -154,8 +158,11 @@ def score_quality(documents: DataFrame, votes: Broadcast, threshold: float = 0.3
     return lowered.mapInArrow(run, f"doc_id {kind}, score double, predicted int")
 
 
-def keep_good(documents: DataFrame, votes: Broadcast, threshold: float = 0.3) -> DataFrame:
-    """The documents whose quality scores `threshold` or more, with all columns."""
+def keep_good(documents: DataFrame, votes: SharedModel, threshold: float = 0.3) -> DataFrame:
+    """The documents whose quality scores `threshold` or more, with all columns.
+
+    Null and empty texts score the share of good documents, so they stay if that reaches
+    `threshold`.  Repeated rows are judged alike; an empty table stays empty."""
 
     @F.arrow_udf("boolean")
     def good(texts: pa.Array) -> pa.Array:

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellarml.llm.samples import labelled_sample
+from cellarml.llm.samples import fit_in_task, label_shares, labelled_sample
 from cellarml.llm.tokens import Runs, text_runs
 
 BEGINNINGS = (7, 10)
@@ -189,20 +189,22 @@ def score_toxicity(
     examples_per_label: int = 4_000,
     max_chars: int = 20_000,
     neighbours: int = 15,
+    terms: int = 4096,
 ) -> DataFrame:
     """One row per document: doc_id, score (0 to 1), predicted (1 from
     `threshold` on) and evidence, the ids of up to three nearest examples.
 
     `labels` holds (doc_id, label 0 or 1); about `examples_per_label` documents
-    of each label, none longer than `max_chars`, are indexed.  Texts without
+    of each label, none longer than `max_chars`, are indexed by the up to `terms` terms
+    that tell the labels apart best.  Texts without
     any telling term get the share of toxic documents among such examples;
     null and empty texts, the share among all.  Repeated rows are scored each;
     an empty table gives no rows.
     """
     lowered = documents.select("doc_id", F.lower("text").alias("text"))
-    shares = {str(r["label"]): float(r["count"]) for r in labels.where("label is not null").groupBy("label").count().collect()}
+    shares = label_shares(labels)
     sample = labelled_sample(lowered, labels, examples_per_label, max_chars)
-    shared = documents.sparkSession.sparkContext.broadcast(fit_examples(sample, shares, neighbours=neighbours))
+    shared = fit_in_task(sample, lambda rows: fit_examples(rows, shares, terms, neighbours))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -243,9 +243,43 @@ def test_signs_beyond_ascii_are_no_language(spark):
     assert {r.doc_id for r in kept.collect()} == {8, 9, 10, 11}
 
 
+def naive_phrases(text, sample):
+    """Greedy longest matches of the bytes of `text`; an unseen byte is a phrase."""
+    count, at = 0, 0
+    while at < len(text):
+        size = 1
+        while at + size < len(text) and text[at : at + size + 1] in sample:
+            size += 1
+        count, at = count + 1, at + size
+    return count
+
+
+def test_phrases_are_longest_matches(words):
+    draw = random.Random(12)
+    samples = {"a": "the cat sat on the mat", "b": "le chat noir était là"}
+    model = language.fit_languages(pa.table({"text": list(samples.values()), "label": list(samples)}))
+    texts = ["the cat was there", "Le Chat était noir", "", None, "q", "42 cats!", "猫が mat", " ".join(draw.choice(words) for _ in range(150))]
+    read = lambda t: bytes(language._READ[np.frombuffer((t or "").encode(), np.uint8)])
+    wanted = [[naive_phrases(read(t), read(s)) for s in samples.values()] for t in texts]
+    assert model.phrases(pa.array(texts)).tolist() == wanted
+    long = pa.array(["the cat sat " * 1000])  # stretches are parsed apart
+    cuts = [read("the cat sat " * 1000)[i : i + language.STRETCH] for i in range(0, 12_000, language.STRETCH)]
+    assert model.phrases(long)[0, 0] == sum(naive_phrases(c, read(samples["a"])) for c in cuts)
+
+
+def test_languages_without_blanks():
+    draw = random.Random(13)
+    syllables = {k: ["".join(draw.choice(letters) for _ in range(3)) for _ in range(60)] for k, letters in {"x": "かきくけこさし", "y": "こさしすせそた"}.items()}
+    sentence = lambda k: "このこの" * 8 + "".join(draw.choice(syllables[k]) for _ in range(40))  # made up; all open alike
+    texts = [(k, sentence(k)) for k in "xy" * 100]
+    model = language.fit_languages(pa.table({"text": [t for _, t in texts[:100]], "label": [k for k, _ in texts[:100]]}))
+    found, _ = model.predict(pa.array([t for _, t in texts[100:]]))
+    assert np.mean([a == k for a, (k, _) in zip(found, texts[100:], strict=True)]) > 0.95
+
+
 def test_language_model_survives_sending():
     sample = pa.table({"text": ["the cat sat", "le chat noir", "x"], "label": ["en", "fr", "en"]})
     model = language.fit_languages(sample)
     sent = pickle.loads(pickle.dumps(model))
     assert sent.languages == model.languages and (sent.codes == model.codes).all()
-    assert all((a == b).all() for a, b in zip(sent.tables, model.tables, strict=True))
+    assert (sent.steps == model.steps).all()
