@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellarml.llm.vectors import best_per_query, block_count, block_of, every_block, matrix, valid_vectors
+from cellarml.llm.vectors import best_per_query, block_count, block_of, every_block, finite, matrix, valid_vectors
 
 SHARD = 8_192
 QUERIES = 2_048
@@ -140,10 +140,24 @@ def build_graph(points: np.ndarray, degree: int = 32, beam: int = 64, relax: flo
 
 
 def _lifted(rows: np.ndarray) -> np.ndarray:
-    """Rows with one more component that makes all equally long: the row nearest
-    to a query (with 0 there) is then the one with the largest inner product."""
-    square = (rows**2).sum(1)
-    return np.hstack([rows, np.sqrt(np.maximum(square.max() - square, 0))[:, None]])
+    """Rows scaled so that the longest has length 1, with one more component that makes all
+    so long: the row nearest to a query (with 0 there) is then the one with the
+    largest inner product."""
+    rows = rows / max(np.linalg.norm(rows, axis=1).max(), np.finfo(float).tiny)
+    return np.hstack([rows, np.sqrt(np.maximum(1 - (rows**2).sum(1), 0))[:, None]])
+
+
+def _shards(vectors: DataFrame) -> DataFrame:
+    """Deal `vectors` into shards of about `SHARD` vectors of similar length.  Among much longer
+    ones, the differences between short vectors would be lost in rounding."""
+    square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double"))
+    banded = vectors.withColumn("band", F.floor(F.log2(square) / 2 + 0.5))
+    # A double has some two thousand binary orders of magnitude, so there are few bands.
+    blocks = banded.groupBy("band").agg(F.ceil(F.count("*") / SHARD).alias("blocks"))
+    before = F.sum("blocks").over(Window.orderBy("band")) - F.col("blocks")
+    placed = banded.join(F.broadcast(blocks.withColumn("before", before)), "band")
+    shard = F.col("before") + F.pmod(F.xxhash64("vector", F.lit(3)), F.col("blocks"))
+    return placed.select(shard.cast("int").alias("shard"), *vectors.columns)
 
 
 def build_index(vectors: DataFrame, copies: int, degree: int = 32) -> DataFrame:
@@ -153,7 +167,6 @@ def build_index(vectors: DataFrame, copies: int, degree: int = 32) -> DataFrame:
     order = Window.partitionBy("vector").orderBy("vec_id")
     few = vectors.withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= copies)
     distinct = few.groupBy("vector").agg(F.sort_array(F.collect_list("vec_id")).alias("ids")).checkpoint()
-    shards = block_count(distinct.count(), SHARD)
 
     def run(rows: pa.Table) -> pa.Table:
         graph = build_graph(_lifted(matrix(rows["vector"], np.float64)), degree)
@@ -166,7 +179,7 @@ def build_index(vectors: DataFrame, copies: int, degree: int = 32) -> DataFrame:
 
     kind = vectors.schema["vector"].dataType.simpleString()
     return (
-        distinct.select(block_of("vector", shards, 3).alias("shard"), "vector", "ids")
+        _shards(distinct)
         .groupBy("shard")
         .applyInArrow(run, f"shard int, vector {kind}, ids array<long>, node long, entry boolean, edges array<long>")
         .checkpoint()
@@ -194,7 +207,8 @@ def search_index(index: DataFrame, queries: DataFrame, k: int, beam: int) -> Dat
             some = np.arange(ids.shape[1]) < held["ids"].combine_chunks().value_lengths().to_numpy()[:, None]
             for a in range(0, len(wanted), 256):
                 own = wanted[a : a + 256]
-                found, _ = graph.search(np.pad(own, ((0, 0), (0, 1))).astype(np.float32), beam)
+                unit = own / np.linalg.norm(own, axis=1, keepdims=True)
+                found, _ = graph.search(np.pad(unit, ((0, 0), (0, 1))).astype(np.float32), beam)
                 q, at = np.nonzero(found >= 0)
                 node = found[q, at]
                 score = np.einsum("ij,ij->i", own[q], rows[node])
@@ -220,6 +234,5 @@ def nearest_by_graph(table: DataFrame, vector: str, is_query: Column, k: int = 2
     null or non-finite components take no part; shorter vectors are filled with
     zeros; a repeated id counts once.  An empty table gives no rows.
     """
-    finite = lambda x: ~F.isnan(x) & (F.abs(x) < float("inf"))
     rows = valid_vectors(table, finite, vector).where(F.exists("vector", lambda x: x != 0)).checkpoint()
     return search_index(build_index(rows, k + 1), rows.where(is_query), k, max(beam, 2 * k))

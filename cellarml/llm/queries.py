@@ -18,6 +18,7 @@ from cellarml.llm.quality import learn_quality, score_quality
 from cellarml.llm.segments import nearest_by_product
 from cellarml.llm.shards import assign_shards
 from cellarml.llm.toxicity import score_toxicity
+from cellarml.llm.vectors import finite
 from cellarml.llm.warc import read_archive, write_archive
 from cellarml.sources.storage import new_work_dir
 from cellarml.sources.tables import read_table
@@ -33,9 +34,12 @@ def id_fold(folds: int) -> Column:
 def exact_vector_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 10 nearest vectors of every hundredth one, by the exact product of
     components in steps of 1/1024."""
-    finite = lambda x: ~F.isnan(x) & (F.abs(x) < float("inf"))
-    steps = F.transform("embedding", lambda x: F.when(finite(x), F.floor(x.cast("double") * 1024)))
-    return nearest_by_product(read_table(spark, tables_dir, "embeddings"), steps, F.col("vec_id") % 100 == 0, k=10)
+
+    def steps(x: Column) -> Column:
+        scaled = x.cast("double") * 1024  # from 2**52 on, every double is a whole number
+        return F.when(finite(x), F.when(F.abs(scaled) < 2.0**52, F.floor(scaled).cast("double")).otherwise(scaled))
+
+    return nearest_by_product(read_table(spark, tables_dir, "embeddings"), F.transform("embedding", steps), F.col("vec_id") % 100 == 0, k=10)
 
 
 def graph_vector_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,9 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellarml.llm.vectors import best_per_query, block_count, block_of, every_block, matrix, valid_vectors
+from cellarml.llm.vectors import best_per_query, block_count, block_of, every_block, finite, matrix, valid_vectors
 
-LARGEST = 1 << 27  # products of larger components could leave 64 bits
 QUERIES = 2_048
 CANDIDATES = 8_192
 
@@ -34,35 +33,54 @@ def segment_statistics(rows: np.ndarray, segments: int) -> np.ndarray:
     return np.hstack([mean * np.sqrt(length), np.sqrt(square * length)])
 
 
+def products(queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Exact products of whole-numbered rows, pair by pair: 64-bit integers where
+    they surely suffice, else Python's."""
+    largest = np.abs(queries).max(1) * np.abs(rows).max(1) * rows.shape[1]
+    small = (largest < 2.0**62) & (np.abs(queries).max(1) < 2.0**62) & (np.abs(rows).max(1) < 2.0**62)
+    if small.all():
+        return np.einsum("ij,ij->i", queries.astype(np.int64), rows.astype(np.int64))
+    out = np.zeros(len(rows), object)
+    out[small] = products(queries[small], rows[small])
+    for i in np.flatnonzero(~small):
+        out[i] = sum(int(a) * int(b) for a, b in zip(queries[i].tolist(), rows[i].tolist(), strict=True))
+    return out
+
+
 def search_block(
     queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, ids: np.ndarray, k: int, levels: Sequence[int]
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(query id, row id, product) of the k best rows for each query."""
     if not rows.shape[1]:
-        rows, queries = np.zeros((len(rows), 1), np.int64), np.zeros((len(queries), 1), np.int64)
+        rows, queries = np.zeros((len(rows), 1)), np.zeros((len(queries), 1))
     coarse, *finer = [(segment_statistics(queries, s), segment_statistics(rows, s)) for s in levels]
-    slack = 1 + 1e-9 * float(np.linalg.norm(queries.astype(float), axis=1).max() * np.linalg.norm(rows.astype(float), axis=1).max())
-    exact = lambda q, r: np.einsum("ij,ij->i", queries[q], rows[r])
+    # Bounds are rounded, by less than this part of both vectors' lengths.
+    query_slack, row_slack = 1e-9 * np.linalg.norm(queries, axis=1), np.linalg.norm(rows, axis=1)
     out = []
     for a in range(0, len(queries), 64):
         own = np.arange(a, min(a + 64, len(queries)))
-        bound = coarse[0][own] @ coarse[1].T
+        bound = coarse[0][own] @ coarse[1].T + np.outer(query_slack[own], row_slack) + 1
         bound[query_ids[own][:, None] == ids] = -np.inf
         least = np.full(len(own), -np.inf)
         if (first := 4 * k) < len(rows):
             likely = np.argpartition(-bound, first, axis=1)[:, :first]
-            scores = exact(np.repeat(own, first), likely.ravel()).reshape(len(own), first).astype(float)
+            scores = products(queries[np.repeat(own, first)], rows[likely.ravel()]).reshape(len(own), first).astype(float)
             scores[np.isneginf(np.take_along_axis(bound, likely, 1))] = -np.inf
             least = np.partition(scores, -k, axis=1)[:, -k]
-        q, r = np.nonzero((bound >= least[:, None] - slack) & ~np.isneginf(bound))
+            least[np.isfinite(least)] -= np.abs(least[np.isfinite(least)]) * 1e-12
+        q, r = np.nonzero((bound >= least[:, None]) & ~np.isneginf(bound))
         for of_query, of_row in finer:
-            keep = np.einsum("ij,ij->i", of_query[own[q]], of_row[r]) >= least[q] - slack
+            closer = np.einsum("ij,ij->i", of_query[own[q]], of_row[r]) + query_slack[own[q]] * row_slack[r] + 1
+            keep = closer >= least[q]
             q, r = q[keep], r[keep]
-        score = exact(own[q], r)
-        order = np.lexsort((ids[r], -score, q))
+        score = products(queries[own[q]], rows[r])
+        _, place = np.unique(score, return_inverse=True)
+        order = np.lexsort((ids[r], -place, q))
         q, r, score = q[order], r[order], score[order]
-        rank = np.arange(len(q)) - np.searchsorted(q, q)
-        out.append((query_ids[own[q[rank < k]]], ids[r[rank < k]], score[rank < k]))
+        best = np.arange(len(q)) - np.searchsorted(q, q) < k
+        if score.dtype == object and any(abs(s) >= 1 << 63 for s in score[best]):
+            raise OverflowError("the product of two of the nearest vectors does not fit a long")
+        out.append((query_ids[own[q[best]]], ids[r[best]], score[best].astype(np.int64)))
     return tuple(np.concatenate(x) for x in zip(*out, strict=True))
 
 
@@ -72,15 +90,15 @@ def nearest_by_product(
     """The k rows with the largest inner product for every query row, itself
     excluded: query_id, rank (from 1), vec_id, score.  Ties go to the smaller id.
 
-    `table` holds vec_id and integer vectors; `is_query` is a condition on
-    vec_id.  Vectors that are null or hold null or components beyond 2**27 take
+    `table` holds vec_id and vectors of whole numbers; `is_query` is a condition on
+    vec_id.  Vectors that are null or hold null or non-finite components take
     no part; shorter vectors are filled with zeros; a repeated id counts once.
-    An empty table gives no rows.
+    An empty table gives no rows.  A score beyond 64 bits fails the search.
 
     Queries and candidates are dealt into blocks of bounded size; each pair of
     blocks is one task's work.
     """
-    rows = valid_vectors(table, lambda x: F.abs(x) <= LARGEST, vector).checkpoint()
+    rows = valid_vectors(table, finite, vector).checkpoint()
     queries = rows.where(is_query)
     across, down = block_count(rows.count(), CANDIDATES), block_count(queries.count(), QUERIES)
     left = queries.select("vec_id", "vector", block_of("vec_id", down, 1).alias("down"), every_block(across).alias("across"))
@@ -89,10 +107,10 @@ def nearest_by_product(
     def run(asked: pa.Table, held: pa.Table) -> pa.Table:
         found = [np.zeros(0, np.int64)] * 3
         if asked.num_rows and held.num_rows:
-            candidates = matrix(held["vector"], np.int64)
-            wanted = matrix(asked["vector"], np.int64, candidates.shape[1])
+            candidates = matrix(held["vector"], np.float64)
+            wanted = matrix(asked["vector"], np.float64, candidates.shape[1])
             if wanted.shape[1] > candidates.shape[1]:
-                candidates = matrix(held["vector"], np.int64, wanted.shape[1])
+                candidates = matrix(held["vector"], np.float64, wanted.shape[1])
             found = search_block(wanted, asked["vec_id"].to_numpy(), candidates, held["vec_id"].to_numpy(), k, levels)
         return pa.table(dict(zip(("query_id", "vec_id", "score"), found, strict=True)))
 

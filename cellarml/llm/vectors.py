@@ -8,6 +8,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def finite(x: Column) -> Column:
+    """Neither NaN nor infinite."""
+    return ~F.isnan(x.cast("double")) & (F.abs(x.cast("double")) < float("inf"))
+
+
 def valid_vectors(table: DataFrame, valid, vector: Column | str = "embedding") -> DataFrame:
     """(vec_id, vector) of the rows whose id and vector are not null and whose
     components all satisfy `valid`.  An id that repeats counts once, with the

@@ -210,6 +210,53 @@ def test_graph_search_recall(vectors):
     assert np.mean(hits) >= 18 and not {r.query_id for r in found} & {400, 420, 440, 460}
 
 
+@pytest.fixture(scope="module")
+def uneven_vectors(spark):
+    """Several shards of unit vectors, and a few that are very long."""
+    rng = np.random.default_rng(7)
+    rows = rng.normal(size=(17_000, 6))
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    rows[[5, 500, 900]] *= [[1e4], [1e8], [1e20]]
+    rows[901, 0] = -1e20
+    table = spark.createDataFrame([(i, r) for i, r in enumerate(rows.tolist())], "vec_id long, embedding array<double>")
+    return rows, table
+
+
+def test_graph_search_with_long_vectors(uneven_vectors):
+    rows, table = uneven_vectors
+    found = {}
+    for r in graph.nearest_by_graph(table, "embedding", F.col("vec_id") % 500 == 0, k=10).collect():
+        found.setdefault(r.query_id, set()).add(r.vec_id)
+    hits = []
+    for query in range(0, len(rows), 500):
+        score = rows @ rows[query]
+        score[query] = -np.inf
+        hits.append(len(found[query] & set(np.argsort(-score)[:10].tolist())))
+    assert len(hits) == 34 and np.mean(hits) >= 9
+
+
+def test_exact_search_with_large_vectors(uneven_vectors):
+    rows, table = uneven_vectors
+    scaled = np.floor(rows * 1024)
+    whole = F.transform("embedding", lambda x: F.when(F.abs(x) < 1e12, F.floor(x * 1024).cast("double")).otherwise(x * 1024))
+    found = segments.nearest_by_product(table.where("vec_id not in (900, 901)"), whole, F.col("vec_id") % 1000 == 7, k=5).collect()
+    kept = [i for i in range(len(rows)) if i not in (900, 901)]
+    exact = scaled[kept].astype(np.int64)
+    for query in range(7, len(rows), 1000):
+        score = exact @ scaled[query].astype(np.int64)
+        order = [i for i in np.lexsort((kept, -score)) if kept[i] != query][:5]
+        own = sorted((r.rank, r.vec_id, r.score) for r in found if r.query_id == query)
+        assert own == [(n, kept[i], int(score[i])) for n, i in enumerate(order, 1)]
+    with pytest.raises(Exception, match="does not fit a long"):
+        segments.nearest_by_product(table, whole, F.col("vec_id") % 1000 == 7, k=5).collect()
+
+
+def test_vector_searches_of_no_rows(spark):
+    none = spark.createDataFrame([], "vec_id long, embedding array<double>")
+    for search in (graph.nearest_by_graph, segments.nearest_by_product):
+        assert search(none, "embedding", F.col("vec_id") % 2 == 0).count() == 0
+
+
 def test_classifiers_on_held_out_documents(spark, words, odd_documents, no_documents):
     draw = random.Random(6)
     text = lambda pool, extra="": " ".join([*[draw.choice(pool) for _ in range(50)], extra])
