@@ -137,3 +137,37 @@ def test_no_request_is_lost_when_files_arrive_newest_first(spark, small_tables,
     found = spark.read.parquet(requests.dedupe_requests(spark, requests.request_stream(spark, str(tmp_path)), scratch))
     wanted = spark.read.parquet(f"{small_tables}/scoring_requests.parquet").select("request_id").distinct()
     assert found.count() == wanted.count() == found.select("request_id").distinct().count()
+
+
+def test_requests_after_any_delay_count_once(spark, small_tables, request_parts, scratch):
+    # The newest delivery arrives first, and every request comes again in a last one.
+    files = sorted(request_parts.joinpath("scoring_requests.parquet").iterdir())
+    source = lambda: stream_table(spark, str(request_parts), "scoring_requests", max_files_per_trigger=1)
+    held = [(f, f.read_bytes()) for f in files]
+    for f in files[:-1]:
+        f.unlink()
+    requests.hourly_counts(spark, source(), scratch)
+    for f, data in held[:-1]:
+        f.write_bytes(data)
+    files[0].with_name("part-resent.parquet").write_bytes(held[-1][1])
+    table = requests.hourly_counts(spark, source(), scratch)
+    counts = sinks.latest_per_key(sinks.read_batches(spark, table, requests.COUNTS_SCHEMA), ["window_start", "channel"])
+    distinct = spark.read.parquet(f"{small_tables}/scoring_requests.parquet").select("request_id").distinct().count()
+    assert counts.agg(F.sum("n_requests")).first()[0] == distinct
+
+
+def test_each_request_is_scored_by_the_model_live_at_its_receipt(spark, small_tables, request_parts, scratch):
+    first, then = fit_family(spark, small_tables, "logistic"), fit_family(spark, small_tables, "boosted", {"max_iter": 2, "max_depth": 2})
+    at = F.lit("2025-07-01 00:00:00").cast("timestamp")
+    source = stream_table(spark, str(request_parts), "scoring_requests", max_files_per_trigger=1)
+    table = requests.score_by_live_model(spark, source, first, then, at, scratch)
+    streamed = sinks.read_batches(spark, table, requests.SWITCH_SCHEMA).drop("batch_id")
+    batch = spark.read.parquet(f"{small_tables}/scoring_requests.parquet").dropDuplicates(["request_id"])
+    both = models.score(then, models.score(first, batch, prediction="a", valid="valid"), prediction="b")
+    later = F.col("received_at") >= at
+    expected = both.select(
+        "request_id", "received_at", F.when(later, "boosted").otherwise("logistic").alias("model_family"), "valid",
+        F.when(later, F.col("b")).otherwise(F.col("a")).alias("predicted_quality"),
+    )
+    assert streamed.count() == expected.count() and streamed.exceptAll(expected).count() == 0
+    assert streamed.select("model_family").distinct().count() == 2
