@@ -10,6 +10,7 @@ only the survivors' exact products are computed.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -33,17 +34,28 @@ def segment_statistics(rows: np.ndarray, segments: int) -> np.ndarray:
     return np.hstack([mean * np.sqrt(length), np.sqrt(square * length)])
 
 
-def products(queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Exact products of whole-numbered rows, pair by pair: 64-bit integers where
-    they surely suffice, else Python's."""
-    largest = np.abs(queries).max(1) * np.abs(rows).max(1) * rows.shape[1]
-    small = (largest < 2.0**62) & (np.abs(queries).max(1) < 2.0**62) & (np.abs(rows).max(1) < 2.0**62)
-    if small.all():
-        return np.einsum("ij,ij->i", queries.astype(np.int64), rows.astype(np.int64))
-    out = np.zeros(len(rows), object)
-    out[small] = products(queries[small], rows[small])
+@dataclass
+class WholeVectors:
+    """Vectors of whole numbers as doubles, and as 64-bit integers where they fit."""
+
+    values: np.ndarray
+
+    def __post_init__(self) -> None:
+        self.largest = np.abs(self.values).max(1, initial=0)
+        self.whole = np.where(self.largest[:, None] < 2.0**62, self.values, 0).astype(np.int64)
+
+
+def products(queries: WholeVectors, q: np.ndarray, rows: WholeVectors, r: np.ndarray) -> np.ndarray:
+    """Exact products of query number q[i] and row number r[i]: 64-bit integers if they
+    surely suffice for all, else Python's."""
+    limit = 2.0**62 / rows.values.shape[1]
+    if max(queries.largest.max(), 1) * max(rows.largest.max(), 1) < limit:
+        return np.einsum("ij,ij->i", queries.whole[q], rows.whole[r])
+    small = np.maximum(queries.largest[q], 1) * np.maximum(rows.largest[r], 1) < limit
+    out = np.zeros(len(r), object)
+    out[small] = np.einsum("ij,ij->i", queries.whole[q[small]], rows.whole[r[small]])
     for i in np.flatnonzero(~small):
-        out[i] = sum(int(a) * int(b) for a, b in zip(queries[i].tolist(), rows[i].tolist(), strict=True))
+        out[i] = sum(int(a) * int(b) for a, b in zip(queries.values[q[i]].tolist(), rows.values[r[i]].tolist(), strict=True))
     return out
 
 
@@ -54,6 +66,7 @@ def search_block(
     if not rows.shape[1]:
         rows, queries = np.zeros((len(rows), 1)), np.zeros((len(queries), 1))
     coarse, *finer = [(segment_statistics(queries, s), segment_statistics(rows, s)) for s in levels]
+    asked, held = WholeVectors(queries), WholeVectors(rows)
     # Bounds are rounded, by less than this part of both vectors' lengths.
     query_slack, row_slack = 1e-9 * np.linalg.norm(queries, axis=1), np.linalg.norm(rows, axis=1)
     out = []
@@ -64,7 +77,7 @@ def search_block(
         least = np.full(len(own), -np.inf)
         if (first := 4 * k) < len(rows):
             likely = np.argpartition(-bound, first, axis=1)[:, :first]
-            scores = products(queries[np.repeat(own, first)], rows[likely.ravel()]).reshape(len(own), first).astype(float)
+            scores = products(asked, np.repeat(own, first), held, likely.ravel()).reshape(len(own), first).astype(float)
             scores[np.isneginf(np.take_along_axis(bound, likely, 1))] = -np.inf
             least = np.partition(scores, -k, axis=1)[:, -k]
             least[np.isfinite(least)] -= np.abs(least[np.isfinite(least)]) * 1e-12
@@ -73,8 +86,8 @@ def search_block(
             closer = np.einsum("ij,ij->i", of_query[own[q]], of_row[r]) + query_slack[own[q]] * row_slack[r] + 1
             keep = closer >= least[q]
             q, r = q[keep], r[keep]
-        score = products(queries[own[q]], rows[r])
-        _, place = np.unique(score, return_inverse=True)
+        score = products(asked, own[q], held, r)
+        place = np.unique(score, return_inverse=True)[1] if score.dtype == object else score
         order = np.lexsort((ids[r], -place, q))
         q, r, score = q[order], r[order], score[order]
         best = np.arange(len(q)) - np.searchsorted(q, q) < k
