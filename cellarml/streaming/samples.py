@@ -67,12 +67,12 @@ def curated(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def merge_sample_corrections_job(
-    spark: SparkSession, tables_dir: str, table_dir: str | None = None, batch_by: str | None = None
+    spark: SparkSession, tables_dir: str, table_dir: str | None = None, batch_by: str | None = "year"
 ) -> DataFrame:
-    """Apply lab_samples to the curated table, then write and return the
-    curated snapshot.  By default the table is one batch; ``batch_by`` (a
-    ``date_trunc`` unit such as 'quarter') applies it in batches of
-    increasing loaded_at instead, with the same result."""
+    """Merge lab_samples into the curated table, then write and return the
+    curated snapshot.  The loads of each ``batch_by`` (a ``date_trunc`` unit) are
+    a batch, in increasing order of loaded_at; None merges all at once.  The result is
+    the same, also when a stopped job starts again in the same ``table_dir``."""
     table_dir = table_dir or new_work_dir(spark, "curated_samples")
     lab = read_table(spark, tables_dir, "lab_samples")
     if batch_by is None:

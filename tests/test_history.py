@@ -1,5 +1,6 @@
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from cellarml.operators import history
@@ -70,7 +71,28 @@ def test_merge_is_idempotent_and_order_independent(spark, scratch, tmp_path):
 def test_batched_and_single_merge_agree(spark, small_tables, tmp_path):
     from cellarml.streaming.samples import merge_sample_corrections_job
 
-    one = merge_sample_corrections_job(spark, small_tables, str(tmp_path / "one"))
+    one = merge_sample_corrections_job(spark, small_tables, str(tmp_path / "one"), batch_by=None)
     many = merge_sample_corrections_job(spark, small_tables, str(tmp_path / "many"), batch_by="quarter")
     assert one.count() == many.count() > 0
     assert one.exceptAll(many).count() == 0
+
+
+def test_a_stopped_merge_resumes(spark, small_tables, tmp_path, monkeypatch):
+    from cellarml.streaming import samples
+
+    whole = samples.merge_sample_corrections_job(spark, small_tables, str(tmp_path / "whole"), batch_by=None)
+    merge, applied = samples.merge_deliveries, []
+
+    def stopping(spark, batch, table_dir, batch_id):
+        if batch_id == 2 and applied.count(2) == 0:
+            applied.append(2)
+            raise RuntimeError("stopped for the test")
+        applied.append(batch_id)
+        merge(spark, batch, table_dir, batch_id)
+
+    monkeypatch.setattr(samples, "merge_deliveries", stopping)
+    with pytest.raises(RuntimeError):
+        samples.merge_sample_corrections_job(spark, small_tables, str(tmp_path / "parts"))
+    resumed = samples.merge_sample_corrections_job(spark, small_tables, str(tmp_path / "parts"))
+    assert applied == [0, 1, 2, 0, 1, 2] and resumed.count() == whole.count()
+    assert resumed.exceptAll(whole).count() == 0
