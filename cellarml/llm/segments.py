@@ -15,7 +15,6 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from cellarml.llm.vectors import best_per_query, block_count, block_of, every_block, finite, matrix, valid_vectors
 
