@@ -110,6 +110,45 @@ def test_prefixes_shorten_until_recall():
     assert 1 - (1 - 0.5**depth) ** jaccard.TREES >= 0.999 or depth == 1
 
 
+def edited(draw, words, base, share):
+    """`base` with a share of its words replaced."""
+    return [draw.choice(words) if draw.random() < share else w for w in base]
+
+
+@pytest.mark.parametrize("threshold", [0.8, 0.5])
+def test_each_text_shortens_its_prefixes_until_recall(spark, words, threshold):
+    draw = random.Random(14)
+    base = [draw.choice(words) for _ in range(150)]
+    rows = [(i, " ".join(edited(draw, words, base, 0.02))) for i in range(60)]
+    signed = jaccard._signatures(spark.createDataFrame(rows, "doc_id long, content string"))
+    found = jaccard.matched_prefixes(signed.select(F.col("doc_id").alias("text"), "signature"), threshold, 0.999).collect()
+    minima = {r.doc_id: np.frombuffer(r.signature, np.uint32).reshape(jaccard.TREES, -1) for r in signed.collect()}
+    under, shortest = {}, {}
+    for r in found:
+        under.setdefault((r.key, r.tree, r.length), set()).add(r.text)
+        shortest[r.text, r.tree] = min(r.length, shortest.get((r.text, r.tree), 99))
+    for (_, tree, length), texts in under.items():  # a prefix comes with all texts that share it
+        one = minima[min(texts)][tree, :length]
+        assert texts == {i for i, own in minima.items() if (own[tree, :length] == one).all()}
+    least = jaccard.prefix_length(threshold, 0.999)
+    for text in minima:  # a prefix that is not listed is shared by no other text
+        missed = [1 - threshold ** shortest.get((text, tree), least) for tree in range(jaccard.TREES)]
+        assert np.prod(missed) <= 0.001 + 1e-9
+    assert len({r.length for r in found}) > 1
+
+
+def test_large_groups_are_verified_by_their_differences(spark, words, monkeypatch):
+    monkeypatch.setattr(jaccard, "BLOCK_TEXTS", 8)  # several blocks
+    draw = random.Random(15)
+    base = [draw.choice(words) for _ in range(200)]
+    rows = [(i, " ".join(edited(draw, words, base, 0.02))) for i in range(40)]
+    sets = {i: shingle_set(t) for i, t in rows}
+    found = jaccard.join_similar(spark.createDataFrame([*rows, rows[3]], "doc_id long, text string")).collect()
+    wanted = {i: sum(len(own & s) >= 0.8 * len(own | s) for j, s in sets.items() if j != i) for i, own in sets.items()}
+    assert {r.doc_id: r.links for r in found} == wanted and len(set(wanted.values())) > 1
+    assert len(found) == 41
+
+
 def test_components_of_a_long_chain(spark):
     chain = spark.range(60).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b")).where("a <> 30")
     found = {r.node: r.component for r in connected_components(chain).collect()}
