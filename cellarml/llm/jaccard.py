@@ -111,6 +111,12 @@ def matched_prefixes(texts: DataFrame, threshold: float, recall: float) -> DataF
         key = F.xxhash64(F.substring("signature", 4 * DEPTH * tree + 1, 4 * length), F.lit(tree))
         return F.struct(key.alias("key"), F.lit(tree).alias("tree"), F.lit(length).alias("length"))
 
+    # Texts that share none of the shortest prefixes share no longer one either.
+    shortest = texts.select("text", F.explode(F.array(*[prefix(tree, least)["key"] for tree in range(TREES)])).alias("key"))
+    several = shortest.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    partnered = shortest.join(several, "key", "left_semi").select("text").distinct()
+    texts = texts.select("text", "signature").join(partnered, "text", "left_semi").checkpoint()
+
     prefixes = [prefix(tree, length) for tree in range(TREES) for length in range(least, DEPTH + 1)]
     every = texts.select("text", F.inline(F.array(*prefixes)))
     shared = every.groupBy("key").agg(F.count("*").alias("n"), F.min("text").alias("first")).where("n > 1")
@@ -196,15 +202,16 @@ def _shingle_sets(contents: DataFrame) -> DataFrame:
     return contents.select("text", "component", "content").mapInArrow(run, "text long, component long, shingles array<long>")
 
 
-def _differences(contents: DataFrame) -> DataFrame:
+def _differences(sized: DataFrame, contents: DataFrame) -> DataFrame:
     """(text, component, size, marks): the number of shingles of each text, and the
     shingles by which it differs from the first text of its component.
 
     Near copies differ in little, so this is what large components are verified
     from.  Components that fit one block are compared with no text: their marks
-    are their shingles.
+    are their shingles.  `sized` holds (text, component, words), `contents`
+    (text, component, content).
     """
-    sizes = contents.groupBy("component").agg(F.count("*").alias("n"), F.sum("words").alias("words"))
+    sizes = sized.groupBy("component").agg(F.count("*").alias("n"), F.sum("words").alias("words"))
     large = sizes.where((F.col("n") > BLOCK_TEXTS) | (F.col("words") > BLOCK_WORDS)).select("component")
     first = _shingle_sets(contents.where("text = component").join(large, "component", "left_semi"))
     sets = _shingle_sets(contents).join(first.select("component", F.col("shingles").alias("base")), "component", "left")
@@ -302,9 +309,9 @@ def join_similar(documents: DataFrame, threshold: float = 0.8, recall: float = 0
     contents = (
         sized.join(lowered.where("content is not null").withColumnRenamed("doc_id", "text"), "text")
         .groupBy("text")  # a repeated row counts once
-        .agg(*(F.min(c).alias(c) for c in ("component", "words", "content")))
+        .agg(F.min("component").alias("component"), F.min("content").alias("content"))
     )
-    apart = _differences(contents).checkpoint()
+    apart = _differences(sized, contents).checkpoint()
     blocks = F.ceil(F.greatest(F.count("*") / BLOCK_TEXTS, F.sum(F.size("marks")) / BLOCK_WORDS, F.lit(1)))
     parts = apart.groupBy("component").agg(blocks.alias("blocks"), F.sum(F.size("marks")).alias("all_marks")).checkpoint()
     bins = max(1, (parts.agg(F.sum("all_marks")).first()[0] or 0) // BLOCK_WORDS)
