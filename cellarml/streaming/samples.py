@@ -144,7 +144,7 @@ def stream_holdout_f1(
 ) -> DataFrame:
     model = models.load_model(saved_model_path(spark, tables_dir, model_dir))
     out_dir = out_dir or new_work_dir(spark, "holdout_stream")
-    source = stream_table(spark, tables_dir, "holdout_samples", max_files_per_trigger=1)
+    source = stream_table(spark, tables_dir, "holdout_samples")
     return daily_f1(spark, holdout_confusion_stream(spark, source, model, out_dir))
 
 
