@@ -183,6 +183,7 @@ def saved_grader(spark, small_tables, tmp_path_factory):
     "job, table, order",
     [
         (lambda s, t, m, o: samples.stream_holdout_f1(s, t, m, o), "holdout_samples", "loaded_at"),
+        (lambda s, t, m, o: requests.stream_prediction_counts(s, t, m, o), "scoring_requests", "received_at"),
     ],
 )
 def test_a_backlog_of_small_files_is_one_batch(spark, small_tables, tmp_path, scratch, saved_grader, job, table, order):
