@@ -186,6 +186,7 @@ def saved_grader(spark, small_tables, tmp_path_factory):
         (lambda s, t, m, o: requests.stream_prediction_counts(s, t, m, o), "scoring_requests", "received_at"),
         (lambda s, t, m, o: requests.stream_request_counts(s, t, o), "scoring_requests", "received_at"),
         (lambda s, t, m, o: requests.stream_request_dedupe(s, t, o), "scoring_requests", "received_at"),
+        (lambda s, t, m, o: requests.stream_late_requests(s, t, o), "scoring_requests", "received_at"),
     ],
 )
 def test_a_backlog_of_small_files_is_one_batch(spark, small_tables, tmp_path, scratch, saved_grader, job, table, order):
