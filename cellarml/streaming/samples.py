@@ -103,7 +103,7 @@ def upsert_stream(spark: SparkSession, source: DataFrame, table_dir: str) -> str
 
 def stream_sample_upsert(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
     table_dir = table_dir or new_work_dir(spark, "curated_stream")
-    source = stream_table(spark, tables_dir, "lab_samples", max_files_per_trigger=1)
+    source = stream_table(spark, tables_dir, "lab_samples")
     upsert_stream(spark, source, table_dir)
     return curated(spark, table_dir).select("sample_id", LABEL, "loaded_at", "n_loads")
 

@@ -188,6 +188,7 @@ def saved_grader(spark, small_tables, tmp_path_factory):
         (lambda s, t, m, o: requests.stream_request_dedupe(s, t, o), "scoring_requests", "received_at"),
         (lambda s, t, m, o: requests.stream_late_requests(s, t, o), "scoring_requests", "received_at"),
         (lambda s, t, m, o: requests.stream_score_job(s, t, m, o), "scoring_requests", "received_at"),
+        (lambda s, t, m, o: samples.stream_sample_upsert(s, t, o), "lab_samples", "loaded_at"),
     ],
 )
 def test_a_backlog_of_small_files_is_one_batch(spark, small_tables, tmp_path, scratch, saved_grader, job, table, order):
