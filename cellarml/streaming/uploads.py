@@ -60,6 +60,6 @@ def ingest_stream(spark: SparkSession, source: DataFrame, out_dir: str) -> str:
 
 def stream_lab_file_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     out_dir = out_dir or new_work_dir(spark, "upload_stream")
-    ingest_stream(spark, stream_table(spark, tables_dir, "lab_files", max_files_per_trigger=1), out_dir)
+    ingest_stream(spark, stream_table(spark, tables_dir, "lab_files"), out_dir)
     rows = spark.read.parquet(f"{out_dir.rstrip('/')}/rows")
     return rows.select("file_id", "line_no", "quality", "alcohol")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cellarml.operators import models
 from cellarml.plans.samples import fit_family
 from cellarml.sources.tables import FEATURES, stream_table
-from cellarml.streaming import requests, samples, sinks
+from cellarml.streaming import requests, samples, sinks, uploads
 
 
 def split_table(source_dir, name, target_dir, parts, order):
@@ -189,6 +189,7 @@ def saved_grader(spark, small_tables, tmp_path_factory):
         (lambda s, t, m, o: requests.stream_late_requests(s, t, o), "scoring_requests", "received_at"),
         (lambda s, t, m, o: requests.stream_score_job(s, t, m, o), "scoring_requests", "received_at"),
         (lambda s, t, m, o: samples.stream_sample_upsert(s, t, o), "lab_samples", "loaded_at"),
+        (lambda s, t, m, o: uploads.stream_lab_file_ingest(s, t, o), "lab_files", "received_at"),
     ],
 )
 def test_a_backlog_of_small_files_is_one_batch(spark, small_tables, tmp_path, scratch, saved_grader, job, table, order):
