@@ -153,3 +153,10 @@ def test_margins_as_columns_equal_the_stock_scorer(fitted, score_df):
     stock = fitted["boosted"].transform(score_df).select("id", F.col(models.PREDICTED).alias("stock"))
     both = models.score(fitted["boosted"], score_df, prediction="own").join(stock, "id")
     assert both.count() == score_df.count() and both.where("own <> stock").count() == 0
+
+
+def test_logistic_regression_does_not_shuffle_its_rows(monkeypatch, train_df, fitted):
+    monkeypatch.setattr(models, "arrange", lambda *_: pytest.fail("rows were moved"))
+    again = models.train(train_df.repartition(5), "target", FEATURES, "logistic")
+    a, b = (models.classifier_stage(m).coefficientMatrix.toArray() for m in (again, fitted["logistic"]))
+    assert abs(a - b).max() < 1e-6 * abs(b).max()
