@@ -125,16 +125,16 @@ def fold_scores(
     fold_col: str,
     n_folds: int,
     parallelism: int = 4,
-    inner_parallelism: int = 1,
+    inner_parallelism: int | None = None,
     ledger: str | None = None,
 ) -> list[tuple[int, int, int, float]]:
     """(candidate_id, fold, n_rows, weighted_f1) for every candidate and fold:
     fit on the other folds, score the fold.
 
     ``parallelism`` fits run side by side, each fitting up to
-    ``inner_parallelism`` one-vs-rest classes at once.  Every running binary fit
-    caches its own copy of the training rows, so raise these for small tables
-    only.  ``ledger`` names a folder for finished scores of this table, label and
+    ``inner_parallelism`` one-vs-rest classes at once.  Every running fit
+    caches its own copy of the training rows, so raise ``parallelism`` for small
+    tables only.  ``ledger`` names a folder for finished scores of this table, label and
     these folds, which a later call with the same folder does not fit again."""
     spark = rows.sparkSession
     known = _finished(spark, ledger) if ledger else {}

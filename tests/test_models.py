@@ -160,3 +160,23 @@ def test_logistic_regression_does_not_shuffle_its_rows(monkeypatch, train_df, fi
     again = models.train(train_df.repartition(5), "target", FEATURES, "logistic")
     a, b = (models.classifier_stage(m).coefficientMatrix.toArray() for m in (again, fitted["logistic"]))
     assert abs(a - b).max() < 1e-6 * abs(b).max()
+
+
+def test_boosted_classes_share_their_passes_and_equal_stock_models(spark, train_df, score_df):
+    params, tracker, jobs = {"max_iter": 3, "max_depth": 3}, spark.sparkContext.statusTracker(), []
+    twice = train_df.withColumn("target", F.col("target") * 2 + F.col("id").cast("int") % 2)
+    for i, rows in enumerate((train_df, twice)):  # three and six classes
+        spark.sparkContext.setJobGroup(f"boosted-{i}", "boosted")
+        model = models.train(rows, "target", FEATURES, "boosted", params)
+        jobs.append(len(tracker.getJobIdsForGroup(f"boosted-{i}")))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert abs(jobs[0] - jobs[1]) <= 3
+    prepared = models.arrange(twice.select("target", *[F.col(f"`{f}`").cast("double") for f in FEATURES]), 600)
+    labels = models.describe(model).labels
+    prepared = models.label_indexer(labels, "target", models.LABEL_INDEX).transform(prepared)
+    assembler = models.VectorAssembler(inputCols=FEATURES, outputCol=models.VECTOR)
+    stock = models.make_classifier("boosted", params).fit(assembler.transform(prepared))
+    for own, other in zip(models.classifier_stage(model).models, stock.models, strict=True):
+        assert own.treeWeights == other.treeWeights
+        for row in assembler.transform(score_df.limit(20)).collect():
+            assert abs(own.predictRaw(row[models.VECTOR])[1] - other.predictRaw(row[models.VECTOR])[1]) < 1e-9
