@@ -1,10 +1,11 @@
 import math
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cellarml.operators import metrics, models
+from cellarml.operators import boosting, metrics, models
 
 FEATURES = ["col a", "col b"]
 
@@ -180,3 +181,41 @@ def test_boosted_classes_share_their_passes_and_equal_stock_models(spark, train_
         assert own.treeWeights == other.treeWeights
         for row in assembler.transform(score_df.limit(20)).collect():
             assert abs(own.predictRaw(row[models.VECTOR])[1] - other.predictRaw(row[models.VECTOR])[1]) < 1e-9
+
+
+def test_sums_of_nodes_equal_plain_sums_at_every_level():
+    rng, depth = np.random.default_rng(5), boosting.SHALLOW + 2
+    bins = rng.integers(0, boosting.BINS, (3, 4_000)).astype(np.uint8)
+    labels, margins = rng.integers(0, 2, 4_000).astype(np.int16), rng.normal(size=(2, 4_000))
+    trees = [boosting.Tree.of_depth(depth) for _ in range(2)]
+    for tree in trees:
+        inner = rng.random(2**depth - 1) < 0.9
+        tree.feature[: len(inner)] = np.where(inner, rng.integers(0, 3, len(inner)), -1)
+        tree.bin[: len(inner)] = rng.integers(0, boosting.BINS, len(inner))
+    for level in range(depth):
+        found = dict(boosting._sums((bins, labels, margins), trees, level))
+        for k, tree in enumerate(trees):
+            at = np.zeros(4_000, int)
+            for _ in range(level):
+                feature = tree.feature[at]
+                right = (feature >= 0) & (bins[feature, np.arange(4_000)] > tree.bin[at])
+                at = 2 * at + 1 + right
+            residual = boosting._residuals(margins[k], labels == k)
+            for node in {n for n in at.tolist() if tree.open(n)}:
+                rows = at == node
+                for f in range(3):
+                    sums = [np.bincount(bins[f, rows], residual[rows] ** p, boosting.BINS) for p in range(3)]
+                    assert np.allclose(found[k, node][:, f], sums, atol=1e-9)
+
+
+def test_nodes_are_not_looked_up_row_by_row_near_the_root():
+    # Looking up each row's node took most of the time of a pass.
+    class Watched(np.ndarray):
+        def take(self, *_):
+            raise AssertionError("rows were looked up")
+
+    tree = boosting.Tree.of_depth(2)
+    tree.feature[:3], tree.bin[:3] = [0, 1, -1], [4, 2, 0]
+    bins = np.array([[4, 4, 5], [2, 3, 0]], np.uint8)
+    tree.feature, tree.bin = tree.feature.view(Watched), tree.bin.view(Watched)
+    assert tree.nodes(bins, 2).tolist() == [3, 4, 5]
