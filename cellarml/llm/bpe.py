@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 NEVER = 1 << 60
 LONG_WORD = 64
-CACHED_WORDS = 150_000
+CACHED_WORDS = 100_000
 SEPARATORS = re.compile("[\x1c-\x1f]")
 
 
@@ -250,7 +250,7 @@ def worker_encoder(shared: Broadcast) -> WordEncoder:
 
 
 def encoded_batches(
-    batches: Iterator[pa.RecordBatch], encoder: WordEncoder, special: bool, most: int = 4_000_000
+    batches: Iterator[pa.RecordBatch], encoder: WordEncoder, special: bool, most: int = 500_000
 ) -> Iterator[tuple[pa.Array, list[bytes]]]:
     """Keys and ids for slices of the batches with up to `most` bytes, or one text."""
     for batch in batches:

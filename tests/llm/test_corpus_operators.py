@@ -369,3 +369,17 @@ def test_language_model_survives_sending():
     sent = pickle.loads(pickle.dumps(model))
     assert sent.languages == model.languages and (sent.codes == model.codes).all()
     assert (sent.steps == model.steps).all()
+
+
+def test_long_batches_are_encoded_in_small_slices():
+    class Counting:
+        known, chunks, largest = {}, {}, 0
+
+        def encode(self, texts, special):
+            self.largest = max(self.largest, sum(map(len, texts)))
+            return [b""] * len(texts)
+
+    encoder, texts = Counting(), ["word " * 200] * 3_000
+    batch = pa.RecordBatch.from_arrays([pa.array(range(3_000)), pa.array(texts)], ["doc_id", "text"])
+    found = [key for keys, _ in bpe.encoded_batches([batch], encoder, True) for key in keys.to_pylist()]
+    assert found == [*range(3_000)] and encoder.largest <= 500_000
